@@ -61,8 +61,10 @@ def count_corpus(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
     return CountedCorpus(counts, collect_totals(counts))
 
 
-def counted(counts: DataFrame) -> CountedCorpus:
-    """Wraps an existing count table (ngram, n, fg, bg)."""
+def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
+    """Wraps an existing count table (ngram, n, fg, bg), checkpointing it if asked."""
+    if materialize:
+        counts = reliable_checkpoint(counts)
     return CountedCorpus(counts, collect_totals(counts))
 
 

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it has fewer input partitions than cores.
+
+    A few large documents stored in one row group scan in one task, and tokenising them
+    would leave most cores idle. A large table has far more splits than cores and is
+    returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_count_rows(spark: SparkSession, data_dir: str, tag: bool = False) -> DataFrame:
     """Word and phrase count rows of both tables as one bag of rows.
 
