@@ -23,12 +23,20 @@ _FILE_SHIFT = 40
 
 
 def with_arrival_position(df: DataFrame) -> DataFrame:
-    """``df`` read from Parquet files, plus ``pos``: its place in the stored order."""
-    files = sorted(df.inputFiles())
-    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))]) \
-        if files else F.create_map().cast("map<string,int>")
-    file_no = F.coalesce(index[F.col("_metadata.file_path")], F.lit(0)).cast("bigint")
-    return df.withColumn("pos", F.shiftleft(file_no, _FILE_SHIFT) + F.col("_metadata.row_index"))
+    """``df`` read from Parquet files, plus ``pos``: its place in the stored order.
+
+    Files are numbered in name order through a broadcast of the file list (one row per
+    file, known from the file index without reading any data).
+    """
+    spark = df.sparkSession
+    files = spark.createDataFrame(list(enumerate(sorted(df.inputFiles()))),
+                                  "_file_no long, _file string")
+    positioned = (df.withColumn("_file", F.col("_metadata.file_path"))
+                  .withColumn("_row", F.col("_metadata.row_index"))
+                  .join(F.broadcast(files), "_file", "left"))
+    return (positioned.withColumn(
+        "pos", F.shiftleft(F.coalesce("_file_no", F.lit(0)), _FILE_SHIFT) + F.col("_row"))
+        .drop("_file", "_file_no", "_row"))
 
 
 def with_front(df: DataFrame, time_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

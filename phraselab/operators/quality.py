@@ -29,31 +29,32 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
 def quality_report(tagged_rows: DataFrame) -> DataFrame:
     """Per (source_table, source_file): rows, invalid rows by first reason, repeats, late.
 
-    Three aggregates over one scan's worth of columns: counts per file, copies per
-    distinct row, and the first load time per file, which is then broadcast (one row per
-    file, checked against :data:`MAX_BROADCAST_FILES`) to count late rows.
+    One scan: rows are first folded into distinct rows with their copy counts (a row's
+    validity and lateness depend only on its own columns, so every copy shares them).
+    The first load time per file comes from those distinct rows and is broadcast back (one
+    row per file, checked against :data:`MAX_BROADCAST_FILES`).
     """
     keys = ["source_table", "source_file"]
-    reasons = with_tokens(tagged_rows).withColumn("reason", invalid_reason())
-    per_file = reasons.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("reason") == r).alias(r)
-          for r in ("null_ngram", "empty_ngram", "null_year", "null_count", "negative_count")])
-    repeats = (tagged_rows.groupBy(*keys, *ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
-               .groupBy(*keys).agg(F.sum(F.col("_c") - 1).alias("repeats")))
-    first_load = tagged_rows.groupBy(*keys).agg(F.min("loaded_at").alias("_first"))
-    first_load = reliable_checkpoint(first_load)
+    distinct_rows = reliable_checkpoint(
+        tagged_rows.groupBy("source_table", *ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_c")))
+    first_load = reliable_checkpoint(
+        distinct_rows.groupBy(*keys).agg(F.min("loaded_at").alias("_first")))
     if first_load.count() <= MAX_BROADCAST_FILES:
         first_load = F.broadcast(first_load)
-    late = (tagged_rows.select(*keys, "loaded_at").join(first_load, keys)
-            .groupBy(*keys)
-            .agg(F.count_if(F.col("loaded_at") > F.col("_first") + F.expr(LATE_AFTER))
-                 .alias("late")))
-    return (per_file.join(repeats, keys, "left").join(late, keys, "left")
-            .select(*keys, "rows", "null_ngram", "empty_ngram", "null_year", "null_count",
-                    "negative_count",
-                    F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
-                    F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
+    judged = (with_tokens(distinct_rows).withColumn("reason", invalid_reason())
+              .join(first_load, keys))
+    c = F.col("_c")
+    is_late = F.col("loaded_at") > F.col("_first") + F.expr(LATE_AFTER)
+    return (judged.groupBy(*keys)
+            .agg(F.sum(c).alias("rows"),
+                 *[F.sum(F.when(F.col("reason") == r, c).otherwise(0)).alias(r)
+                   for r in ("null_ngram", "empty_ngram", "null_year", "null_count",
+                             "negative_count")],
+                 F.sum(c - 1).alias("repeats"),
+                 F.sum(F.when(is_late, c).otherwise(0)).alias("late"))
+            .select(*keys, *[F.col(x).cast("bigint").alias(x) for x in (
+                "rows", "null_ngram", "empty_ngram", "null_year", "null_count",
+                "negative_count", "repeats", "late")]))
 
 
 def key_collisions(rows: DataFrame) -> DataFrame:
