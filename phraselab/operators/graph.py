@@ -35,7 +35,8 @@ def textrank(bigram_counts: DataFrame, damping: float = DAMPING, tol: float = 1e
     """(word, rank, degree) of every word on at least one foreground edge; ranks sum to 1.
 
     Iterates until the L1 change of the rank vector is below ``tol`` (checked every
-    ``check_every`` steps, when the ranks are also checkpointed to cut the lineage). The
+    ``check_every`` steps); each step's ranks are checkpointed, so plans stay one step
+    long. The
     rank vector is broadcast to the edge partitions when the node count is under
     ``broadcast_rows``; otherwise it is joined to the sender-partitioned edges.
     """
@@ -47,27 +48,31 @@ def textrank(bigram_counts: DataFrame, damping: float = DAMPING, tol: float = 1e
     coef = (edges.join(out_weight.select("src", "w_total"), "src")
             .select("src", "dst", (F.col("w") / F.col("w_total")).alias("c")))
     coef = reliable_checkpoint(coef.repartition(parts, "src"))
-    nodes = reliable_checkpoint(out_weight.select(F.col("src").alias("node"), "degree"))
+    nodes = reliable_checkpoint(out_weight.select(F.col("src").alias("node"), "degree",
+                                                  "w_total"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("word"), F.lit(0.0).alias("rank"), "degree")
     small = n <= broadcast_rows
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
+    # Start from the walk's stationary distribution without teleporting (proportional to
+    # each node's edge weight on an undirected graph), which is close to the answer.
+    total_weight = nodes.agg(F.sum("w_total")).scalar()
+    ranks = nodes.select("node", (F.lit(base) + F.lit(damping) * F.col("w_total")
+                                  / total_weight).alias("r"))
     for it in range(1, max_iter + 1):
         sender = ranks.select(F.col("node").alias("src"), "r")
         # Every node has an edge, so every node receives a share: no join with the node list.
         new = (coef.join(F.broadcast(sender) if small else sender, "src")
                .groupBy(F.col("dst").alias("node"))
                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("c"))).alias("r")))
+        new = reliable_checkpoint(new)
         if it % check_every == 0:
-            new = reliable_checkpoint(new)
             delta = (new.join(ranks.withColumnRenamed("r", "old"), "node")
                      .agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0])
-            ranks = new
             if delta is not None and delta < tol:
+                ranks = new
                 break
-        else:
-            ranks = new
-    return (ranks.join(nodes, "node")
+        ranks = new
+    return (ranks.join(nodes.select("node", "degree"), "node")
             .select(F.col("node").alias("word"), F.col("r").alias("rank"), "degree"))
