@@ -19,6 +19,7 @@ from phraselab.operators.scoring import phrase_features
 from phraselab.plans.find import (CountedCorpus, count_corpus, counted, find_phrases,
                                   scores_of)
 from phraselab.session import new_run_dir, reliable_checkpoint
+from phraselab.sources import textio
 from phraselab.sources.tables import read_count_rows, read_table
 
 # Stop lists up to this many words are applied as a literal set inside the row filter;
@@ -239,8 +240,8 @@ def ngram_relative_frequency(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Yearly share of every key among its class, written partitioned by n and year."""
     out = out_dir or new_run_dir(spark, "relative-frequency")
-    (ngram_relative_frequency_frame(spark, data_dir)
-     .write.mode("errorifexists").partitionBy("n", "year").parquet(out))
+    textio.write_partitioned(ngram_relative_frequency_frame(spark, data_dir), out,
+                             ["n", "year"], "ngram")
     back = spark.read.schema("ngram string, cnt bigint, share double, n int, year int").parquet(out)
     return back.select("ngram", "year", "n", "cnt", "share")
 

@@ -112,7 +112,7 @@ def clean_ngram_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = _out(spark, out_dir, "clean-rows")
     rows = read_count_rows(spark, data_dir, tag=True)
     clean = cleaning.clean_rows(rows)
-    (clean.write.mode("errorifexists").partitionBy("n", "year").parquet(f"{out}/clean"))
+    textio.write_partitioned(clean, f"{out}/clean", ["n", "year"], "ngram")
     (cleaning.quarantine_rows(rows).write.mode("errorifexists").parquet(f"{out}/quarantine"))
     schema = ("ngram string, match_count bigint, volume_count bigint, source_file string, "
               "loaded_at timestamp, is_fg boolean, n int, year int")

@@ -35,6 +35,18 @@ def write_sorted_text(lines: DataFrame, key: str, path: str, shards: int) -> Non
           .select("line").write.mode("errorifexists").text(path))
 
 
+def write_partitioned(df: DataFrame, path: str, by: list[str], within: str) -> None:
+    """Writes a Parquet table partitioned by ``by`` without a small-file explosion.
+
+    Range partitioning on (``by``, ``within``) gives each task a contiguous slice of
+    partition folders, so it writes few files, while a large folder (one hot year) is
+    still split across several tasks by ``within``.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.repartitionByRange(n, *by, within)
+       .write.mode("errorifexists").partitionBy(*by).parquet(path))
+
+
 def count_lines(counts: DataFrame) -> DataFrame:
     """(ngram, n, line) in the tagged count layout."""
     tag = F.when(F.col("n") == 1, F.lit("x")).otherwise(F.lit("xy"))
