@@ -41,12 +41,22 @@ def checked_total(value: Column, what: str) -> Column:
         .otherwise(checked_sum(value, what))
 
 
-def fold_counts(keyed: DataFrame, is_fg: Column, count_col: str = "match_count") -> DataFrame:
-    """(ngram, n, fg, bg) from rows carrying ``key``: fg sums foreground rows, bg the rest."""
+def fold_counts(keyed: DataFrame, is_fg: Column, count_col: str = "match_count",
+                fg_agg: str = "sum") -> DataFrame:
+    """(ngram, n, fg, bg) from rows carrying ``key``: fg sums foreground rows, bg the rest.
+
+    ``fg_agg='max'`` keeps the largest foreground row of a key instead of the sum, for
+    feeds that repeat a key's full foreground count on several rows.
+    """
     cnt = F.col(count_col)
+    if fg_agg == "sum":
+        fg = checked_sum(F.when(is_fg, cnt).otherwise(F.lit(0)), "foreground counts")
+    elif fg_agg == "max":
+        fg = F.coalesce(F.max(F.when(is_fg, cnt)), F.lit(0).cast("bigint"))
+    else:
+        raise ValueError("fg_agg must be 'sum' or 'max'")
     return (keyed.groupBy("key")
-            .agg(checked_sum(F.when(is_fg, cnt).otherwise(F.lit(0)), "foreground counts")
-                 .alias("fg"),
+            .agg(fg.alias("fg"),
                  checked_sum(F.when(is_fg, F.lit(0)).otherwise(cnt), "background counts")
                  .alias("bg"))
             .select(F.col("key").alias("ngram"), class_of_key("key").cast("int").alias("n"),
@@ -54,7 +64,8 @@ def fold_counts(keyed: DataFrame, is_fg: Column, count_col: str = "match_count")
 
 
 def ngram_counts(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOPWORDS,
-                 is_fg: Column | None = None, lower: bool = False) -> DataFrame:
+                 is_fg: Column | None = None, lower: bool = False,
+                 fg_agg: str = "sum") -> DataFrame:
     """Counts of every surviving n-gram of both classes: (ngram, n, fg, bg), one row per key.
 
     ``stopwords=None`` keeps every key. ``lower`` folds case before the stop-word test
@@ -63,7 +74,7 @@ def ngram_counts(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
     keyed = valid_keyed_rows(rows, lower=lower)
     if stopwords is not None:
         keyed = drop_stopwords(keyed, stopwords)
-    return fold_counts(keyed, foreground_year() if is_fg is None else is_fg)
+    return fold_counts(keyed, foreground_year() if is_fg is None else is_fg, fg_agg=fg_agg)
 
 
 def unigram_counts(counts: DataFrame) -> DataFrame:

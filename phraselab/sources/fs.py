@@ -1,6 +1,7 @@
 """Folder checks on any Hadoop-compatible filesystem (local, HDFS, object stores).
 
-Only existence and listing are offered: jobs never delete a folder they did not create.
+Jobs never delete a folder they did not create in the same run; :func:`remove_own` is
+only called on folders the caller wrote itself.
 """
 
 from __future__ import annotations
@@ -34,3 +35,9 @@ def siblings(spark: SparkSession, path: str) -> list[str]:
     out = [s.getPath().toString() for s in fs.listStatus(parent)
            if s.getPath().getName().startswith(name + ".retry-")]
     return sorted(out)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process wrote earlier in the same run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -48,3 +48,25 @@ def quarantine_count_lines(lines: DataFrame) -> DataFrame:
     """(file, line_no, line, reason) for every rejected line, the line unchanged."""
     return (with_parse(lines).where(F.col("reason").isNotNull())
             .select("file", "line_no", "line", "reason"))
+
+
+def read_count_files(spark, paths, on_malformed: str = "error") -> DataFrame:
+    """(ngram, year, match_count) from tab-separated count files on any filesystem.
+
+    Fields after the third are ignored. A malformed line fails the read with its reason
+    (``on_malformed='error'``) or is left out (``'drop'``); use
+    :func:`quarantine_count_lines` on the raw lines to keep the rejects.
+    """
+    if on_malformed not in ("error", "drop"):
+        raise ValueError("on_malformed must be 'error' or 'drop'")
+    raw = spark.read.text(paths).select(F.col("value").alias("line"))
+    parsed = with_parse(raw)
+    if on_malformed == "drop":
+        parsed = parsed.where(F.col("reason").isNull())
+    else:
+        # The check sits in an output column, so column pruning cannot drop it.
+        parsed = parsed.withColumn("ngram", F.when(F.col("reason").isNull(), F.col("ngram"))
+                                   .otherwise(F.raise_error(F.concat(
+                                       F.lit("malformed count line ("), F.col("reason"),
+                                       F.lit("): "), F.col("line")))))
+    return parsed.select("ngram", "year", F.col("cnt").alias("match_count"))

@@ -52,13 +52,3 @@ def read_count_rows(spark: SparkSession, data_dir: str, tag: bool = False) -> Da
 
 def read_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "count_lines")
-
-
-def read_text_files(spark: SparkSession, paths) -> DataFrame:
-    """Raw tab-separated count files as (file, line) rows.
-
-    Line numbers are not needed downstream, so none are assigned; that keeps every file
-    splittable across tasks.
-    """
-    return (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))

@@ -29,10 +29,15 @@ def _shards(spark: SparkSession, shards: int | None) -> int:
     return shards or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def shard_sorted(df: DataFrame, key: str, shards: int) -> DataFrame:
+    """``shards`` hash partitions on ``key``, each sorted by ``key``: every key lands in
+    exactly one shard and a reader can merge the shards in key order."""
+    return df.repartition(shards, key).sortWithinPartitions(key)
+
+
 def write_sorted_text(lines: DataFrame, key: str, path: str, shards: int) -> None:
     """Writes the ``line`` column as text: ``shards`` hash shards, each sorted by ``key``."""
-    (lines.repartition(shards, key).sortWithinPartitions(key)
-          .select("line").write.mode("errorifexists").text(path))
+    shard_sorted(lines, key, shards).select("line").write.mode("errorifexists").text(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], within: str) -> None:

@@ -7,7 +7,9 @@ retried micro-batch, a re-run job) changes nothing. A version that was written b
 logged (a crash between the two steps) is simply ignored by readers.
 
 Each merge rewrites the table; a table format with an in-place MERGE would touch only the
-files holding changed keys.
+files holding changed keys. Versions this object wrote are removed once ``keep`` newer
+versions exist, so a long-running stream does not accumulate copies; versions written by
+earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -25,12 +27,14 @@ LOG_SCHEMA = "batch_id string, version bigint, folder string"
 
 class AdditiveTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str], schema: str):
+                 values: Sequence[str], schema: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
         self.schema = schema
+        self.keep = max(keep, 1)
+        self._written: list[str] = []
 
     def _log(self) -> list:
         log_dir = f"{self.path}/_batches"
@@ -69,4 +73,7 @@ class AdditiveTable:
         entry = self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").json(
             f"{self.path}/_batches/{version:06d}-{uuid.uuid4().hex[:8]}")
+        self._written.append(folder)
+        while len(self._written) > self.keep:
+            fs.remove_own(self.spark, self._written.pop(0))
         return True

@@ -160,3 +160,33 @@ def test_foreground_predicate_is_a_parameter(spark):
     rows = spark.createDataFrame([("w", 1950, 1), ("w", 1960, 2)], SCHEMA)
     got = counting.ngram_counts(rows, is_fg=F.col("year") == 1950).first()
     assert (got.fg, got.bg) == (1, 2)
+
+
+def test_reading_count_files(spark, scratch):
+    good = ["space\t1960\t40", "space race\t1970\t2\t1", "web\t1980\t2\t9\t9"]
+    spark.createDataFrame([(x,) for x in good], "value string").coalesce(1).write.text(f"{scratch}/ok")
+    got = {tuple(r) for r in line_parser.read_count_files(spark, f"{scratch}/ok").collect()}
+    assert got == {("space", 1960, 40), ("space race", 1970, 2), ("web", 1980, 2)}
+    # a made-up file with one broken line
+    spark.createDataFrame([(x,) for x in good + ["web\tx\t1"]], "value string") \
+        .coalesce(1).write.text(f"{scratch}/bad")
+    with pytest.raises(Exception, match="malformed count line"):
+        line_parser.read_count_files(spark, f"{scratch}/bad").collect()
+    kept = line_parser.read_count_files(spark, f"{scratch}/bad", on_malformed="drop")
+    assert kept.count() == 3
+
+
+def test_foreground_can_keep_the_largest_row(spark):
+    rows = [("space", 1960, 40), ("space", 1960, 7), ("space", 1970, 1)]
+    assert counts_of(spark, rows)["space"] == (1, 47, 1)
+    assert counts_of(spark, rows, fg_agg="max")["space"] == (1, 40, 1)
+
+
+def test_shards_hold_each_key_once_in_order(spark):
+    from phraselab.sources.textio import shard_sorted
+    df = spark.createDataFrame([(f"k{i % 37}",) for i in range(500)], "key string")
+    parts = shard_sorted(df, "key", 5).rdd.glom().map(lambda p: [r.key for r in p]).collect()
+    assert len(parts) == 5
+    seen = [set(p) for p in parts]
+    assert sum(len(s) for s in seen) == 37
+    assert all(p == sorted(p) for p in parts)
