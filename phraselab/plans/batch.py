@@ -6,10 +6,10 @@ Each job takes a session and the folder holding the tables, reads ``unigram_rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from phraselab.operators import cleaning, counting, scoring
-from phraselab.plans.find import count_corpus, find_phrases, scores_of, top_k
+from phraselab.plans.find import count_corpus, find_phrases, top_k
 from phraselab.sources.tables import read_count_rows
 
 
@@ -31,10 +31,12 @@ def union_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six corpus totals: vocabulary sizes and foreground/background totals per class."""
     return counting.corpus_totals(counting.ngram_counts(read_count_rows(spark, data_dir)))
 
 
 def clean_ngram_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows as a typed table, without writing it."""
     return cleaning.clean_rows(read_count_rows(spark, data_dir))
 
 

@@ -35,8 +35,9 @@ def stream_running_counts(spark: SparkSession, data_dir: str,
 
 def stream_phrase_scores(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Phrase scores over the streamed counts."""
-    return S.phrase_scores(stream_running_counts(spark, data_dir, out_dir))
+    """Phrase scores over the streamed counts, refreshed after every micro-batch."""
+    return S.running_phrase_scores(spark, S.read_delta_table(spark, data_dir),
+                                   _out(spark, out_dir, "phrase-scores"))
 
 
 def stream_top_phrases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

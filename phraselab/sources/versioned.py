@@ -77,3 +77,44 @@ class AdditiveTable:
         while len(self._written) > self.keep:
             fs.remove_own(self.spark, self._written.pop(0))
         return True
+
+
+class SnapshotTable:
+    """A table replaced as a whole per batch, kept as logged versions like
+    :class:`AdditiveTable` (a replayed batch id is skipped; old versions this object
+    wrote are removed once ``keep`` newer ones exist)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keep = max(keep, 1)
+        self._written: list[str] = []
+
+    def _log(self) -> list:
+        log_dir = f"{self.path}/_batches"
+        if not fs.exists(self.spark, log_dir):
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).json(f"{log_dir}/*/part-*").collect()
+
+    def current(self) -> DataFrame:
+        log = self._log()
+        if not log:
+            return self.spark.createDataFrame([], self.schema)
+        latest = max(log, key=lambda r: r.version)
+        return self.spark.read.schema(self.schema).parquet(latest.folder)
+
+    def replace(self, snapshot: DataFrame, batch_id: str) -> bool:
+        log = self._log()
+        if batch_id in {r.batch_id for r in log}:
+            return False
+        version = max((r.version for r in log), default=0) + 1
+        folder = f"{self.path}/version-{version:06d}-{uuid.uuid4().hex[:8]}"
+        snapshot.write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(
+            f"{self.path}/_batches/{version:06d}-{uuid.uuid4().hex[:8]}")
+        self._written.append(folder)
+        while len(self._written) > self.keep:
+            fs.remove_own(self.spark, self._written.pop(0))
+        return True

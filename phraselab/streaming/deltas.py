@@ -8,7 +8,8 @@ are exactly once across restarts:
   and for watermarked windows;
 * ``foreachBatch`` into an :class:`~phraselab.sources.versioned.AdditiveTable` keyed by
   the stream's micro-batch id, for running counts and hourly ingest: a micro-batch retried
-  after a failure carries the same id and is skipped by the table's batch log.
+  after a failure carries the same id and is skipped by the table's batch log. Running
+  scores are written the same way, as one snapshot per micro-batch.
 
 Per micro-batch the increments are pre-aggregated by key before they touch the table, so
 a hot phrase costs one row per batch, not one per message.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from phraselab.functions.text import DEFAULT_STOPWORDS, class_of_key, has_stopword
 from phraselab.operators.cleaning import foreground_year, with_tokens
 from phraselab.plans.find import counted, scores_of, top_k
-from phraselab.sources.versioned import AdditiveTable
+from phraselab.sources.versioned import AdditiveTable, SnapshotTable
 
 DELTA_SCHEMA = ("delta_id bigint, ngram string, year int, delta bigint, producer string, "
                 "event_time timestamp")
@@ -108,6 +109,35 @@ def running_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> Data
     return table.current()
 
 
+SCORE_SCHEMA = "phrase string, score double, phraseness double, informativeness double"
+
+
+def running_phrase_scores(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Phrase scores kept current as increments stream in.
+
+    Each micro-batch is added to the count table, and the scores of the new count
+    version are written as the next snapshot under ``out_dir/scores`` (the totals change
+    with every batch, so every score can change). Returns the latest snapshot.
+    """
+    table = AdditiveTable(spark, f"{out_dir}/counts", ["ngram"], ["fg", "bg"], COUNT_SCHEMA)
+    snapshots = SnapshotTable(spark, f"{out_dir}/scores", SCORE_SCHEMA)
+    name = "running-scores"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_batch_counts(batch), f"{name}-{batch_id}", derive=_with_class)
+        try:
+            scores = phrase_scores(table.current())
+        except ValueError:
+            # phrases but no words yet: no word model, so no scores until words arrive
+            scores = spark.createDataFrame([], SCORE_SCHEMA)
+        snapshots.replace(scores, f"{name}-{batch_id}")
+
+    writer = (first_copies(stream).writeStream.foreachBatch(upsert).outputMode("append")
+              .option("checkpointLocation", f"{out_dir}/_checkpoint/{name}"))
+    _run(writer)
+    return snapshots.current()
+
+
 def phrase_scores(counts: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> DataFrame:
     """Scores from a streamed count table: stop-word keys and keys with a negative count
     are dropped, then totals and scores follow the phrase finder."""

@@ -92,3 +92,18 @@ def test_watermark_drops_messages_that_come_too_late(spark, scratch):
     got = S.watermarked_counts(spark, stream, f"{scratch}/out").toPandas()
     totals = {r.window_start.hour: r.total for r in got.itertuples()}
     assert totals == {0: 1, 1: 2, 4: 16, 5: 68}
+
+
+def test_scores_refresh_per_micro_batch(spark, scratch):
+    land, out = f"{scratch}/landing", f"{scratch}/out"
+    _feed(spark, BATCH_1).coalesce(1).write.parquet(f"{land}/b1")
+    first = {r.phrase for r in S.running_phrase_scores(
+        spark, S.read_deltas(spark, f"{land}/*"), out).collect()}
+    assert first == {"space race"}
+    _feed(spark, BATCH_2 + [_msg(8, "race web", 1960, 3, 72), _msg(9, "web", 1960, 1, 72)]) \
+        .coalesce(1).write.parquet(f"{land}/b2")
+    second = S.running_phrase_scores(spark, S.read_deltas(spark, f"{land}/*"), out)
+    counts = S.AdditiveTable(spark, f"{out}/counts", ["ngram"], ["fg", "bg"], S.COUNT_SCHEMA)
+    expect = S.phrase_scores(counts.current()).toPandas()
+    got = second.toPandas()
+    assert sorted(got.phrase) == sorted(expect.phrase) == ["race web", "space race"]
