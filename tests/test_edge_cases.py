@@ -190,3 +190,15 @@ def test_shards_hold_each_key_once_in_order(spark):
     seen = [set(p) for p in parts]
     assert sum(len(s) for s in seen) == 37
     assert all(p == sorted(p) for p in parts)
+
+
+def test_staged_run_stops_at_the_first_failing_stage(spark, scratch):
+    # made-up lines whose counts overflow a 64-bit sum in the counting stage
+    lines = [("f", 1, "web\t1970\t9223372036854775807"), ("f", 2, "web\t1980\t1"),
+             ("f", 3, "space race\t1960\t2")]
+    df = spark.createDataFrame(lines, "file string, line_no bigint, line string")
+    with pytest.raises(StageError, match="stage counts failed"):
+        run_staged(spark, df, scratch)
+    assert os.path.isdir(os.path.join(scratch, "checked_lines"))
+    for later in ("totals", "word_counts", "scores"):
+        assert not os.path.exists(os.path.join(scratch, later))
