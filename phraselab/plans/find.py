@@ -1,10 +1,11 @@
 """The phrase finder: raw count rows to phraseness and informativeness scores.
 
 Plan: scan both count tables -> validate, key and drop stop words -> one aggregate per
-key (partial aggregation before the shuffle) -> checkpoint the count table, which four
-consumers read -> one global aggregate for the six totals (collected as one row) -> two
-lookups of word counts -> a projection that computes the scores with the totals as
-literals.
+key (partial aggregation before the shuffle) -> write the count table once as Parquet in
+the shared checkpoint folder, partitioned by class, which four consumers read (the word
+lookups read only the word partition) -> one global aggregate for the six totals
+(collected as one row) -> two lookups of word counts -> a projection that computes the
+scores with the totals as literals.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from phraselab.functions.text import DEFAULT_STOPWORDS
 from phraselab.operators.counting import TOTAL_NAMES, corpus_totals, ngram_counts
 from phraselab.operators.joins import DEFAULT_BROADCAST_ROWS
 from phraselab.operators.scoring import phrase_features, score_features
-from phraselab.session import reliable_checkpoint
+from phraselab.session import materialize as write_table
 
 
 @dataclass
@@ -42,6 +43,15 @@ class CountedCorpus:
                                      ", ".join(f"{n} bigint" for n in TOTAL_NAMES))
 
 
+COUNT_TABLE_SCHEMA = "ngram string, fg bigint, bg bigint, n int"
+
+
+def materialize_counts(counts: DataFrame) -> DataFrame:
+    """The count table written once (partitioned by class) and read back."""
+    return write_table(counts.select("ngram", "n", "fg", "bg"), "counts", ["n"],
+                       COUNT_TABLE_SCHEMA)
+
+
 def collect_totals(counts: DataFrame) -> dict:
     row = corpus_totals(counts).first()
     return {n: int(row[n]) for n in TOTAL_NAMES}
@@ -52,19 +62,19 @@ def count_corpus(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
                  materialize: bool = True) -> CountedCorpus:
     """Counts every surviving n-gram and the corpus totals.
 
-    With ``materialize`` the count table is checkpointed to the shared checkpoint folder
-    once, so the totals and both word lookups read it instead of rescanning the raw rows.
+    With ``materialize`` the count table is written once to the shared checkpoint folder,
+    so the totals and both word lookups read it instead of rescanning the raw rows.
     """
     counts = ngram_counts(rows, stopwords=stopwords, is_fg=is_fg, lower=lower)
     if materialize:
-        counts = reliable_checkpoint(counts)
+        counts = materialize_counts(counts)
     return CountedCorpus(counts, collect_totals(counts))
 
 
 def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
-    """Wraps an existing count table (ngram, n, fg, bg), checkpointing it if asked."""
+    """Wraps an existing count table (ngram, n, fg, bg), writing it once if asked."""
     if materialize:
-        counts = reliable_checkpoint(counts)
+        counts = materialize_counts(counts)
     return CountedCorpus(counts, collect_totals(counts))
 
 

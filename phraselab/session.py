@@ -61,3 +61,21 @@ def reliable_checkpoint(df):
     """Cut lineage by writing ``df`` to the checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df, name: str, partition_by: list[str] | None = None, schema: str | None = None):
+    """Writes ``df`` as Parquet to a fresh folder of the checkpoint root and reads it back.
+
+    Cuts lineage like a checkpoint, but the copy is columnar and compressed, and readers
+    get file statistics and partition pruning (for example only the word partition of a
+    count table partitioned by class).
+    """
+    path = new_run_dir(df.sparkSession, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    reader = df.sparkSession.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.parquet(path).select(*df.columns)
