@@ -256,3 +256,9 @@ def phrase_peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = drop_stopwords(valid_keyed_rows(read_count_rows(spark, data_dir)))
     return timeseries.peak_year(keyed.where(F.col("n") == 2))
 
+
+
+def phrase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising and fading phrases: the yearly trend of each phrase's share of occurrences."""
+    keyed = drop_stopwords(valid_keyed_rows(read_count_rows(spark, data_dir)))
+    return timeseries.share_trend(keyed.where(F.col("n") == 2))
