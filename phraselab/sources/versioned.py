@@ -1,14 +1,18 @@
-"""A keyed table of additive counters kept as immutable versions in one folder.
+"""Tables kept as immutable, logged versions in one folder.
 
-Merging a batch unions the current version with the batch and re-aggregates by key, so a
-key is never duplicated, then writes a new version and only afterwards records the batch
-id in the table's log. A batch id already in the log is skipped: replaying a batch (a
-retried micro-batch, a re-run job) changes nothing. A version that was written but never
-logged (a crash between the two steps) is simply ignored by readers.
+A batch writes a new version and only afterwards records its batch id in the table's
+log. A batch id already in the log is skipped: replaying a batch (a retried micro-batch,
+a re-run job) changes nothing. A version that was written but never logged (a crash
+between the two steps) is simply ignored by readers.
 
-Each merge rewrites the table; a table format with an in-place MERGE would touch only the
-files holding changed keys. Versions this object wrote are removed once ``keep`` newer
-versions exist, so a long-running stream does not accumulate copies; versions written by
+* :class:`AdditiveTable` adds a batch's values key by key to the current version, so a
+  key is never duplicated;
+* :class:`SnapshotTable` replaces the whole content per batch.
+
+Each version is a full copy; a table format with an in-place MERGE would touch only the
+files holding changed keys. Versions and log entries this object wrote are removed once
+``keep`` newer ones exist, so a long-running stream neither accumulates copies nor reads an
+ever longer log (a stream only ever replays its latest micro-batch). Versions written by
 earlier runs are left alone.
 """
 
@@ -25,16 +29,13 @@ from phraselab.sources import fs
 LOG_SCHEMA = "batch_id string, version bigint, folder string"
 
 
-class AdditiveTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str], schema: str, keep: int = 2):
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.values = list(values)
         self.schema = schema
         self.keep = max(keep, 1)
-        self._written: list[str] = []
+        self._written: list[tuple[str, str]] = []
 
     def _log(self) -> list:
         log_dir = f"{self.path}/_batches"
@@ -45,76 +46,63 @@ class AdditiveTable:
     def merged_batches(self) -> set[str]:
         return {r.batch_id for r in self._log()}
 
-    def current(self) -> DataFrame:
-        log = self._log()
-        if not log:
+    @staticmethod
+    def _latest(log: list):
+        return max(log, key=lambda r: r.version) if log else None
+
+    def _read(self, entry) -> DataFrame:
+        if entry is None:
             return self.spark.createDataFrame([], self.schema)
-        latest = max(log, key=lambda r: r.version)
-        return self.spark.read.schema(self.schema).parquet(latest.folder)
+        return self.spark.read.schema(self.schema).parquet(entry.folder)
 
-    def merge(self, batch: DataFrame, batch_id: str, derive=None) -> bool:
-        """Adds a batch's values key by key; returns False when the batch was merged before.
+    def current(self) -> DataFrame:
+        return self._read(self._latest(self._log()))
 
-        ``derive`` maps the re-aggregated frame to the stored columns (for columns that
-        follow from the key).
-        """
+    def _commit(self, batch_id: str, build) -> bool:
+        """Writes ``build(current)`` as the next version unless ``batch_id`` is logged."""
         log = self._log()
         if batch_id in {r.batch_id for r in log}:
             return False
-        version = max((r.version for r in log), default=0) + 1
-        folder = f"{self.path}/version-{version:06d}-{uuid.uuid4().hex[:8]}"
-        cols = self.keys + self.values
-        merged = (self.current().select(*cols).unionByName(batch.select(*cols))
-                  .groupBy(*self.keys)
-                  .agg(*[checked_sum(F.col(v), v).alias(v) for v in self.values]))
-        if derive is not None:
-            merged = derive(merged)
-        merged.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(
-            f"{self.path}/_batches/{version:06d}-{uuid.uuid4().hex[:8]}")
-        self._written.append(folder)
+        latest = self._latest(log)
+        version = (latest.version if latest else 0) + 1
+        tag = uuid.uuid4().hex[:8]
+        folder = f"{self.path}/version-{version:06d}-{tag}"
+        build(self._read(latest)).write.mode("errorifexists").parquet(folder)
+        log_entry = f"{self.path}/_batches/{version:06d}-{tag}"
+        (self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
+         .coalesce(1).write.mode("errorifexists").json(log_entry))
+        self._written.append((log_entry, folder))
         while len(self._written) > self.keep:
-            fs.remove_own(self.spark, self._written.pop(0))
+            old_entry, old_folder = self._written.pop(0)
+            fs.remove_own(self.spark, old_entry)
+            fs.remove_own(self.spark, old_folder)
         return True
 
 
-class SnapshotTable:
-    """A table replaced as a whole per batch, kept as logged versions like
-    :class:`AdditiveTable` (a replayed batch id is skipped; old versions this object
-    wrote are removed once ``keep`` newer ones exist)."""
+class AdditiveTable(VersionedTable):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 values: Sequence[str], schema: str, keep: int = 2):
+        super().__init__(spark, path, schema, keep)
+        self.keys = list(keys)
+        self.values = list(values)
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keep = max(keep, 1)
-        self._written: list[str] = []
+    def merge(self, batch: DataFrame, batch_id: str, derive=None) -> bool:
+        """Adds a batch's values key by key; returns False when the batch was merged before.
 
-    def _log(self) -> list:
-        log_dir = f"{self.path}/_batches"
-        if not fs.exists(self.spark, log_dir):
-            return []
-        return self.spark.read.schema(LOG_SCHEMA).json(f"{log_dir}/*/part-*").collect()
+        ``derive`` maps the re-aggregated frame to the stored columns (for columns that
+        follow from the key).
+        """
+        cols = self.keys + self.values
+
+        def build(current: DataFrame) -> DataFrame:
+            merged = (current.select(*cols).unionByName(batch.select(*cols))
+                      .groupBy(*self.keys)
+                      .agg(*[checked_sum(F.col(v), v).alias(v) for v in self.values]))
+            return derive(merged) if derive is not None else merged
+        return self._commit(batch_id, build)
 
-    def current(self) -> DataFrame:
-        log = self._log()
-        if not log:
-            return self.spark.createDataFrame([], self.schema)
-        latest = max(log, key=lambda r: r.version)
-        return self.spark.read.schema(self.schema).parquet(latest.folder)
 
+class SnapshotTable(VersionedTable):
     def replace(self, snapshot: DataFrame, batch_id: str) -> bool:
-        log = self._log()
-        if batch_id in {r.batch_id for r in log}:
-            return False
-        version = max((r.version for r in log), default=0) + 1
-        folder = f"{self.path}/version-{version:06d}-{uuid.uuid4().hex[:8]}"
-        snapshot.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(
-            f"{self.path}/_batches/{version:06d}-{uuid.uuid4().hex[:8]}")
-        self._written.append(folder)
-        while len(self._written) > self.keep:
-            fs.remove_own(self.spark, self._written.pop(0))
-        return True
+        """Stores ``snapshot`` as the table's content; False when the batch was seen."""
+        return self._commit(batch_id, lambda current: snapshot)
