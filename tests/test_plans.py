@@ -24,3 +24,21 @@ def test_count_scan_is_pruned_and_filtered(spark, tiny_dir):
     assert "BatchEvalPython" not in plan
     # one partial aggregate before the shuffle, one final after it
     assert plan.count("HashAggregate") >= 2
+
+
+def test_no_row_python_and_no_pairwise_joins_in_the_main_jobs(spark, tiny_dir):
+    from phraselab.plans import analysis, batch, documents, judged, splits, streams
+    jobs = [batch.find_phrases_job, batch.top_phrases, batch.phrase_features_with_totals,
+            batch.smoothed_probabilities, batch.pivot_word_counts, batch.classify_ngrams,
+            analysis.rank_phrases, analysis.best_phrase_per_word, analysis.collocations_all_years,
+            analysis.count_row_quality_report, analysis.stopword_impact,
+            analysis.approx_vocabulary_sizes, analysis.phrase_peak_year, analysis.phrase_trend,
+            splits.top_phrases_per_decade, documents.top_phrases_from_documents,
+            judged.evaluate_scores_against_judgments, judged.judgment_agreement,
+            streams.late_delta_report, analysis.approx_heavy_hitter_ngrams]
+    for job in jobs:
+        plan = _plan(job(spark, tiny_dir))
+        for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, f"{job.__name__}: {bad}"
+        if job is not analysis.approx_heavy_hitter_ngrams:
+            assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan, job.__name__
