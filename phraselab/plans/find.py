@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, Window, functions as F
 
 from phraselab.functions.text import DEFAULT_STOPWORDS
 from phraselab.operators.counting import TOTAL_NAMES, corpus_totals, ngram_counts
@@ -57,18 +57,42 @@ def collect_totals(counts: DataFrame) -> dict:
     return {n: int(row[n]) for n in TOTAL_NAMES}
 
 
+def _total_metrics() -> list[Column]:
+    uni, bi = F.col("n") == 1, F.col("n") == 2
+    out = []
+    for cls, k in ((uni, "1"), (bi, "2")):
+        out += [F.count_if(cls).alias(f"v{k}"),
+                F.try_sum(F.when(cls, F.col("fg"))).alias(f"c{k}"),
+                F.try_sum(F.when(cls, F.col("bg"))).alias(f"b{k}")]
+    return out
+
+
+def _totals_from_metrics(m: dict) -> dict:
+    totals = {}
+    for k in ("1", "2"):
+        totals[f"v{k}"] = int(m[f"v{k}"])
+        for name in (f"c{k}", f"b{k}"):
+            if m[name] is None and m[f"v{k}"] > 0:
+                raise ArithmeticError(f"64-bit overflow while summing the total {name}")
+            totals[name] = int(m[name] or 0)
+    return {n: totals[n] for n in TOTAL_NAMES}
+
+
 def count_corpus(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOPWORDS,
                  is_fg: Column | None = None, lower: bool = False,
                  materialize: bool = True) -> CountedCorpus:
     """Counts every surviving n-gram and the corpus totals.
 
     With ``materialize`` the count table is written once to the shared checkpoint folder,
-    so the totals and both word lookups read it instead of rescanning the raw rows.
+    so both word lookups read it instead of rescanning the raw rows, and the six totals
+    are observed as metrics of that same write (no second pass over the counts).
     """
     counts = ngram_counts(rows, stopwords=stopwords, is_fg=is_fg, lower=lower)
-    if materialize:
-        counts = materialize_counts(counts)
-    return CountedCorpus(counts, collect_totals(counts))
+    if not materialize:
+        return CountedCorpus(counts, collect_totals(counts))
+    observation = Observation("corpus_totals")
+    written = materialize_counts(counts.observe(observation, *_total_metrics()))
+    return CountedCorpus(written, _totals_from_metrics(observation.get))
 
 
 def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
