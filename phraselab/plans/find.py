@@ -88,6 +88,15 @@ def count_corpus(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
     are observed as metrics of that same write (no second pass over the counts).
     """
     counts = ngram_counts(rows, stopwords=stopwords, is_fg=is_fg, lower=lower)
+    return counted(counts, materialize=materialize)
+
+
+def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
+    """Wraps a count table (ngram, n, fg, bg) with its totals.
+
+    With ``materialize`` the table is written once and the totals are observed as metrics
+    of that write; otherwise they are one global aggregate over ``counts``.
+    """
     if not materialize:
         return CountedCorpus(counts, collect_totals(counts))
     observation = Observation("corpus_totals")
@@ -95,13 +104,6 @@ def count_corpus(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
     return CountedCorpus(written, _totals_from_metrics(observation.get))
 
 
-def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
-    """Wraps an existing count table (ngram, n, fg, bg), writing it once if asked."""
-    if materialize:
-        counts = materialize_counts(counts)
-    return CountedCorpus(counts, collect_totals(counts))
-
-
 def features_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     return phrase_features(corpus.counts, corpus.v1, corpus.v2, broadcast_rows=broadcast_rows)
 
