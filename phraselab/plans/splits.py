@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from phraselab.functions.scoring import informativeness, phraseness, smoothed
 from phraselab.functions.text import DEFAULT_STOPWORDS, class_of_key, first_word, second_word
 from phraselab.operators.cleaning import drop_stopwords, valid_keyed_rows
-from phraselab.operators.counting import checked_sum, checked_total
+from phraselab.operators.counting import checked_sum
 from phraselab.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from phraselab.operators.ranking import top_k_per_group
-from phraselab.session import reliable_checkpoint
+from phraselab.session import materialize
 from phraselab.sources.tables import read_count_rows
 
 
@@ -45,19 +45,34 @@ def split_counts(rows: DataFrame, labels: Sequence[int], label_of: Column,
                     "total", "fgs"))
 
 
-def split_totals(counts: DataFrame, k: int) -> dict:
-    """v1, v2 and, per class, the total and the per-foreground totals, as Python values."""
+def _split_metrics(k: int) -> list[Column]:
     uni, bi = F.col("n") == 1, F.col("n") == 2
-    zero = F.lit(0).cast("bigint")
-    aggs = [F.count_if(uni).cast("bigint").alias("v1"), F.count_if(bi).cast("bigint").alias("v2"),
-            checked_total(F.when(uni, F.col("total")).otherwise(zero), "t1").alias("t1"),
-            checked_total(F.when(bi, F.col("total")).otherwise(zero), "t2").alias("t2")]
+    out = [F.count_if(uni).alias("v1"), F.count_if(bi).alias("v2"),
+           F.try_sum(F.when(bi, F.col("total"))).alias("t2")]
     for i in range(k):
-        aggs.append(checked_total(F.when(uni, F.col("fgs")[i]).otherwise(zero), "c1").alias(f"c1_{i}"))
-        aggs.append(checked_total(F.when(bi, F.col("fgs")[i]).otherwise(zero), "c2").alias(f"c2_{i}"))
-    row = counts.agg(*aggs).first().asDict()
-    return {"v1": row["v1"], "v2": row["v2"], "t1": row["t1"], "t2": row["t2"],
-            "c1": [row[f"c1_{i}"] for i in range(k)], "c2": [row[f"c2_{i}"] for i in range(k)]}
+        out.append(F.try_sum(F.when(uni, F.col("fgs")[i])).alias(f"c1_{i}"))
+        out.append(F.try_sum(F.when(bi, F.col("fgs")[i])).alias(f"c2_{i}"))
+    return out
+
+
+def _split_totals(m: dict, k: int) -> dict:
+    def value(name: str, rows: int) -> int:
+        if m[name] is None and rows > 0:
+            raise ArithmeticError(f"64-bit overflow while summing the total {name}")
+        return int(m[name] or 0)
+    v1, v2 = int(m["v1"]), int(m["v2"])
+    return {"v1": v1, "v2": v2, "t2": value("t2", v2),
+            "c1": [value(f"c1_{i}", v1) for i in range(k)],
+            "c2": [value(f"c2_{i}", v2) for i in range(k)]}
+
+
+def materialize_split_counts(counts: DataFrame, k: int) -> tuple[DataFrame, dict]:
+    """Writes the per-foreground count table once (partitioned by class) and observes its
+    totals during that write."""
+    observation = Observation("split_totals")
+    written = materialize(counts.observe(observation, *_split_metrics(k)), "split-counts",
+                          ["n"], "ngram string, total bigint, fgs array<bigint>, n int")
+    return written, _split_totals(observation.get, k)
 
 
 def split_scores(rows: DataFrame, labels: Sequence[int], label_of: Column,
@@ -67,8 +82,7 @@ def split_scores(rows: DataFrame, labels: Sequence[int], label_of: Column,
     foreground ``label``, the background being all rows outside that foreground."""
     labels = list(labels)
     k = len(labels)
-    counts = reliable_checkpoint(split_counts(rows, labels, label_of, stopwords))
-    t = split_totals(counts, k)
+    counts, t = materialize_split_counts(split_counts(rows, labels, label_of, stopwords), k)
     if t["v2"] > 0 and t["v1"] == 0 and min(t["c1"], default=0) == 0:
         raise ValueError("no word counts survived, so the foreground word model is empty")
     phrases = (counts.where(F.col("n") == 2)
