@@ -86,9 +86,11 @@ class StagedRun:
     # -- stages ------------------------------------------------------------------------
     def _parse(self, raw_lines: DataFrame) -> None:
         target = self._target("checked_lines")
+        accepted = F.col("reason").isNull()
+        # the raw text is kept only for rejected lines; accepted ones carry typed fields
         (line_parser.with_parse(raw_lines)
-            .select("file", "line_no", "line", "ngram", "year", "cnt", "reason",
-                    F.col("reason").isNull().alias("accepted"))
+            .select("file", "line_no", F.when(~accepted, F.col("line")).alias("line"),
+                    "ngram", "year", "cnt", "reason", accepted.alias("accepted"))
             .write.mode("errorifexists").partitionBy("accepted").parquet(target))
         self.location["checked_lines"] = target
 
