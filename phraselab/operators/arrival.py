@@ -25,18 +25,18 @@ _FILE_SHIFT = 40
 def with_arrival_position(df: DataFrame) -> DataFrame:
     """``df`` read from Parquet files, plus ``pos``: its place in the stored order.
 
-    Files are numbered in name order through a broadcast of the file list (one row per
-    file, known from the file index without reading any data).
+    Files are numbered in path order. The numbering comes from the paths the scan itself
+    reports (a metadata-only pass, one row per file), so it always matches them, and it is
+    broadcast back: its size is the number of files.
     """
-    spark = df.sparkSession
-    files = spark.createDataFrame(list(enumerate(sorted(df.inputFiles()))),
-                                  "_file_no long, _file string")
-    positioned = (df.withColumn("_file", F.col("_metadata.file_path"))
-                  .withColumn("_row", F.col("_metadata.row_index"))
-                  .join(F.broadcast(files), "_file", "left"))
-    return (positioned.withColumn(
-        "pos", F.shiftleft(F.coalesce("_file_no", F.lit(0)), _FILE_SHIFT) + F.col("_row"))
-        .drop("_file", "_file_no", "_row"))
+    with_file = (df.withColumn("_file", F.col("_metadata.file_path"))
+                 .withColumn("_row", F.col("_metadata.row_index")))
+    files = with_file.select("_file").distinct()
+    numbered = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1)
+                            .cast("bigint").alias("_file_no"))
+    return (with_file.join(F.broadcast(numbered), "_file")
+            .withColumn("pos", F.shiftleft("_file_no", _FILE_SHIFT) + F.col("_row"))
+            .drop("_file", "_file_no", "_row"))
 
 
 def with_front(df: DataFrame, time_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

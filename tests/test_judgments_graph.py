@@ -82,3 +82,14 @@ def test_textrank_matches_linear_solve(spark):
         assert got[word][0] == pytest.approx(r, abs=1e-11)
     assert got["a"][1] == 2 and got["d"][1] == 1
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_evaluation_without_judged_phrases(spark):
+    scores = spark.createDataFrame([("a b", 1.0)], "phrase string, score double")
+    agree = spark.createDataFrame(
+        [("c d", 1960, 3, 2, 1, True)],
+        "phrase string, fg_year int, judges bigint, positives bigint, negatives bigint, "
+        "majority boolean")
+    got = {r.metric: (r.value, r.phrases) for r in J.evaluate(scores, agree).collect()}
+    assert got["precision_at_10"] == (None, 0)
+    assert got["average_precision"] == (0.0, 0)

@@ -107,3 +107,16 @@ def test_scores_refresh_per_micro_batch(spark, scratch):
     expect = S.phrase_scores(counts.current()).toPandas()
     got = second.toPandas()
     assert sorted(got.phrase) == sorted(expect.phrase) == ["race web", "space race"]
+
+
+def test_late_report_follows_file_then_row_order(spark, scratch):
+    from phraselab.operators.arrival import late_messages
+    # made-up feed stored as two files: the second file's late message must be measured
+    # against the front of everything in the first file
+    first = [_msg(1, "w", 1960, 1, 0), _msg(2, "w", 1960, 1, 600), _msg(3, "w", 1960, 1, 30)]
+    second = [_msg(4, "w", 1960, 1, 500), _msg(2, "w", 1960, 1, 600), _msg(5, "w", 1960, 1, 700)]
+    _feed(spark, first).coalesce(1).write.parquet(f"{scratch}/feed/part-a")
+    _feed(spark, second).coalesce(1).write.parquet(f"{scratch}/feed/part-b")
+    df = spark.read.parquet(f"{scratch}/feed/part-a", f"{scratch}/feed/part-b")
+    got = {r.delta_id: r.lag_seconds for r in late_messages(df).collect()}
+    assert got == {3: 570 * 60.0, 4: 100 * 60.0}
