@@ -48,13 +48,15 @@ class StageError(RuntimeError):
 class StagedRun:
     def __init__(self, spark: SparkSession, out_dir: str, resume: bool = False,
                  year: int = DEFAULT_FOREGROUND_YEAR,
-                 stopwords: Iterable[str] = DEFAULT_STOPWORDS, shards: int | None = None):
+                 stopwords: Iterable[str] = DEFAULT_STOPWORDS, shards: int | None = None,
+                 score_shards: int = textio.SCORE_SHARDS):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.resume = resume
         self.year = year
         self.stopwords = tuple(stopwords)
         self.shards = shards
+        self.score_shards = score_shards
         self.attempt = uuid.uuid4().hex[:8]
         self.location: dict[str, str] = {}
 
@@ -147,7 +149,7 @@ class StagedRun:
                          *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
                            for c in ("x_fg", "x_bg", "y_fg", "y_bg")]))
         target = self._target("scores")
-        textio.write_scores(score_features(feats, t), target)
+        textio.write_scores(score_features(feats, t), target, self.score_shards)
         self.location["scores"] = target
 
     def run(self, raw_lines: DataFrame, until: str | None = None) -> DataFrame | None:

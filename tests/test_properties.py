@@ -95,3 +95,21 @@ def test_all_join_strategies_give_the_same_scores(spark, tiny_dir):
     broadcast = _scores_pdf(scores_of(corpus))
     shuffled = _scores_pdf(scores_of(corpus, broadcast_rows=0))
     assert_same(shuffled, broadcast, tol=1e-12)
+
+
+def test_scores_with_hot_words_split_off(spark, tiny_dir, monkeypatch):
+    corpus = count_corpus(read_count_rows(spark, tiny_dir))
+    broadcast = _scores_pdf(scores_of(corpus))
+    # with a low floor and many tasks, every word in more than a task's share of the
+    # phrases counts as hot
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        phrases = corpus.counts.where("n = 2").select(
+            F.explode(F.split("ngram", " ")).alias("w"))
+        assert joins.hot_keys(phrases, "w", 2 * corpus.v2)
+        split = _scores_pdf(scores_of(corpus, broadcast_rows=0))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same(split, broadcast, tol=1e-12)
