@@ -99,3 +99,18 @@ def stopword_impact(rows: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORD
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
                     F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")))
+
+
+def file_spread(keyed: DataFrame) -> DataFrame:
+    """(phrase, files, total, top_file_share): how many source files carry each key and
+    what share of its occurrences its largest file holds (NULL when the total is 0).
+
+    Two grouped aggregates: per (key, file), then per key; both combine per task first.
+    """
+    per_file = keyed.groupBy("key", "source_file").agg(F.sum("match_count").alias("_c"))
+    return (per_file.groupBy(F.col("key").alias("phrase"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("_c").alias("total"),
+                 F.max("_c").alias("_top"))
+            .select("phrase", "files", "total",
+                    F.when(F.col("total") != 0, F.col("_top") / F.col("total"))
+                    .alias("top_file_share")))

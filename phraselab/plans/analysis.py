@@ -262,3 +262,10 @@ def phrase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and fading phrases: the yearly trend of each phrase's share of occurrences."""
     keyed = drop_stopwords(valid_keyed_rows(read_count_rows(spark, data_dir)))
     return timeseries.share_trend(keyed.where(F.col("n") == 2))
+
+
+def phrase_file_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phrase: source files carrying it and the share of its largest file, to spot
+    phrases that one file alone makes frequent."""
+    keyed = drop_stopwords(valid_keyed_rows(read_count_rows(spark, data_dir)))
+    return quality.file_spread(keyed.where(F.col("n") == 2))
