@@ -47,13 +47,15 @@ def textrank(bigram_counts: DataFrame, damping: float = DAMPING, tol: float = 1e
                                           F.count(F.lit(1)).alias("degree"))
     coef = (edges.join(out_weight.select("src", "w_total"), "src")
             .select("src", "dst", (F.col("w") / F.col("w_total")).alias("c")))
-    coef = reliable_checkpoint(coef.repartition(parts, "src"))
     nodes = reliable_checkpoint(out_weight.select(F.col("src").alias("node"), "degree",
                                                   "w_total"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("word"), F.lit(0.0).alias("rank"), "degree")
     small = n <= broadcast_rows
+    # With the ranks broadcast, edges live with their receiver and each step needs no
+    # shuffle at all; otherwise they live with their sender, next to its rank.
+    coef = reliable_checkpoint(coef.repartition(parts, "dst" if small else "src"))
     base = (1.0 - damping) / n
     # Start from the walk's stationary distribution without teleporting (proportional to
     # each node's edge weight on an undirected graph), which is close to the answer.
