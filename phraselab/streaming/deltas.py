@@ -50,9 +50,18 @@ def read_delta_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deltas(spark, data_dir, file_glob="count_deltas.parquet")
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each message once, whatever number of copies arrive."""
-    return stream.dropDuplicates(["delta_id"])
+def first_copies(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each message once, whatever number of copies arrive.
+
+    By default every ``delta_id`` seen stays in state, which is exact for copies arriving
+    at any delay. With ``horizon`` (such as ``"48 hours"``) ids are forgotten once the
+    event-time watermark passes them, bounding the state; messages later than the
+    horizon are then dropped as late.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(["delta_id"])
+    return (stream.withWatermark("event_time", horizon)
+            .dropDuplicatesWithinWatermark(["delta_id"]))
 
 
 def _run(writer, wait: bool = True):
@@ -64,9 +73,10 @@ def _run(writer, wait: bool = True):
     return q
 
 
-def dedup_deltas(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+def dedup_deltas(spark: SparkSession, stream: DataFrame, out_dir: str,
+                 horizon: str | None = None) -> DataFrame:
     """Appends the first copy of every message to ``out_dir/messages`` and returns them."""
-    writer = (first_copies(stream).writeStream.format("parquet").outputMode("append")
+    writer = (first_copies(stream, horizon).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir}/_checkpoint/messages")
               .option("path", f"{out_dir}/messages"))
     _run(writer)
@@ -91,7 +101,8 @@ def _with_class(df: DataFrame) -> DataFrame:
     return df.select("ngram", class_of_key("ngram").cast("int").alias("n"), "fg", "bg")
 
 
-def running_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+def running_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
+                   horizon: str | None = None) -> DataFrame:
     """Keeps foreground and background counts per key current as increments stream in.
 
     Each micro-batch is deduplicated, pre-aggregated by key and added to the count table
@@ -103,7 +114,8 @@ def running_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> Data
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(_batch_counts(batch), f"{name}-{batch_id}", derive=_with_class)
 
-    writer = (first_copies(stream).writeStream.foreachBatch(upsert).outputMode("append")
+    writer = (first_copies(stream, horizon).writeStream.foreachBatch(upsert)
+              .outputMode("append")
               .option("checkpointLocation", f"{out_dir}/_checkpoint/{name}"))
     _run(writer)
     return table.current()

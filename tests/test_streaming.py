@@ -120,3 +120,10 @@ def test_late_report_follows_file_then_row_order(spark, scratch):
     df = spark.read.parquet(f"{scratch}/feed/part-a", f"{scratch}/feed/part-b")
     got = {r.delta_id: r.lag_seconds for r in late_messages(df).collect()}
     assert got == {3: 570 * 60.0, 4: 100 * 60.0}
+
+
+def test_bounded_dedup_forgets_old_ids(spark, scratch):
+    land = f"{scratch}/landing"
+    _feed(spark, BATCH_1 + BATCH_2).coalesce(1).write.parquet(land)
+    got = S.dedup_deltas(spark, S.read_deltas(spark, land), f"{scratch}/out", horizon="48 hours")
+    assert sorted(r.delta_id for r in got.collect()) == [1, 2, 3, 4, 5, 6, 7]
