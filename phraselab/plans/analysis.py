@@ -11,7 +11,7 @@ from phraselab.functions.scoring import phraseness as phraseness_expr
 from phraselab.functions.scoring import pointwise_kl, smoothed
 from phraselab.functions.text import DEFAULT_STOPWORDS, first_word, second_word
 from phraselab.operators import approximate, quality, ranking, timeseries
-from phraselab.operators.cleaning import drop_stopwords, valid_keyed_rows
+from phraselab.operators.cleaning import drop_stopwords, foreground_year, valid_keyed_rows
 from phraselab.operators.counting import (bigram_counts, fold_counts, ngram_counts,
                                           unigram_counts)
 from phraselab.operators.joins import lookup_join
@@ -56,8 +56,7 @@ def find_phrases_custom_stoplist(spark: SparkSession, data_dir: str,
         return find_phrases(rows, stopwords=words)
     # A very long list: count every key, then drop keys with a listed token by anti-join.
     keyed = valid_keyed_rows(rows)
-    counts = fold_counts(keyed.select("key", "year", "match_count"),
-                         F.coalesce(F.col("year") == 1960, F.lit(False)))
+    counts = fold_counts(keyed.select("key", "year", "match_count"), foreground_year())
     tokens = counts.select("ngram", F.explode(F.split("ngram", " ")).alias("word"))
     hit = tokens.join(words_df, "word", "left_semi").select("ngram").distinct()
     kept = counts.join(hit, "ngram", "left_anti")

@@ -113,3 +113,17 @@ def test_scores_with_hot_words_split_off(spark, tiny_dir, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same(split, broadcast, tol=1e-12)
+
+
+def test_long_stop_lists_take_the_anti_join_path(spark, tiny_dir, monkeypatch):
+    from phraselab.plans import analysis
+    literal = _scores_pdf(analysis.find_phrases_custom_stoplist(spark, tiny_dir, "extended"))
+    monkeypatch.setattr(analysis, "MAX_LITERAL_STOPWORDS", 0)
+    joined = _scores_pdf(analysis.find_phrases_custom_stoplist(spark, tiny_dir, "extended"))
+    assert_same(joined, literal, tol=1e-12)
+
+
+def test_unknown_stop_list_raises(spark, tiny_dir):
+    from phraselab.plans import analysis
+    with pytest.raises(ValueError, match="unknown stop-word list"):
+        analysis.find_phrases_custom_stoplist(spark, tiny_dir, "no-such-list")
