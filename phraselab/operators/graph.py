@@ -4,8 +4,9 @@ Words are nodes; each foreground phrase adds its foreground count to the undirec
 between its two words. Ranks solve r(i) = (1-d)/N + d * sum_j r(j) * w(i,j) / W(j) and are
 found by power iteration with DataFrame joins: each step sends every node's rank along its
 edges (a join keyed by the sending node) and sums what each node receives. The edge table
-is hash-partitioned by sender once and checkpointed with that partitioning, so each step
-shuffles only the rank table, never the edges.
+is hash-partitioned once and checkpointed with that partitioning, so no step shuffles the
+edges: by receiver when the rank table (one row per node, size-checked) is broadcast, so
+the sums need no shuffle either; otherwise by sender, next to the sender's rank.
 """
 
 from __future__ import annotations
