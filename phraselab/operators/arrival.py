@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+# Up to this many input files, the file numbering is broadcast to the scan.
+MAX_BROADCAST_FILES = 1_000_000
 # Rows per block of the prefix maximum (bounds the rows one window task holds).
 BLOCK_ROWS = 1_000_000
 # Files of the table are numbered in name order; positions stay unique below 2^40 rows a file.
@@ -34,7 +36,9 @@ def with_arrival_position(df: DataFrame) -> DataFrame:
     files = with_file.select("_file").distinct()
     numbered = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1)
                             .cast("bigint").alias("_file_no"))
-    return (with_file.join(F.broadcast(numbered), "_file")
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        numbered = F.broadcast(numbered)
+    return (with_file.join(numbered, "_file")
             .withColumn("pos", F.shiftleft("_file_no", _FILE_SHIFT) + F.col("_row"))
             .drop("_file", "_file_no", "_row"))
 
