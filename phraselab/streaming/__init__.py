@@ -1,0 +1 @@
+"""Structured Streaming jobs over count increments."""
