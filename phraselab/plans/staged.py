@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phraselab.functions.text import DEFAULT_FOREGROUND_YEAR, DEFAULT_STOPWORDS
@@ -110,9 +111,13 @@ class StagedRun:
         counts = ngram_counts(rows, stopwords=self.stopwords, is_fg=foreground_year(self.year))
         uni_t, bi_t = self._target(textio.UNIGRAM_DIR), self._target(textio.BIGRAM_DIR)
         n = self.shards or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        lines = textio.count_lines(counts)
-        textio.write_sorted_text(lines.where(F.col("n") == 1), "ngram", uni_t, n)
-        textio.write_sorted_text(lines.where(F.col("n") == 2), "ngram", bi_t, n)
+        # one aggregation feeds both folders
+        lines = textio.count_lines(counts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            textio.write_sorted_text(lines.where(F.col("n") == 1), "ngram", uni_t, n)
+            textio.write_sorted_text(lines.where(F.col("n") == 2), "ngram", bi_t, n)
+        finally:
+            lines.unpersist()
         self.location.update({textio.UNIGRAM_DIR: uni_t, textio.BIGRAM_DIR: bi_t})
 
     def _read_counts(self) -> DataFrame:

@@ -13,6 +13,7 @@ partitioned on the key and sorted within each shard, so a reader can merge shard
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phraselab.operators.counting import TOTAL_FILE_NAMES, TOTAL_NAMES
@@ -61,11 +62,18 @@ def count_lines(counts: DataFrame) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, out_dir: str, shards: int | None = None) -> None:
-    """Words under ``unigram_processed/`` and phrases under ``bigram_processed/``."""
+    """Words under ``unigram_processed/`` and phrases under ``bigram_processed/``.
+
+    The count lines are persisted for the two writes, so the counts are computed once
+    (a lost block is recomputed from the lineage).
+    """
     n = _shards(counts.sparkSession, shards)
-    lines = count_lines(counts)
-    write_sorted_text(lines.where(F.col("n") == 1), "ngram", f"{out_dir}/{UNIGRAM_DIR}", n)
-    write_sorted_text(lines.where(F.col("n") == 2), "ngram", f"{out_dir}/{BIGRAM_DIR}", n)
+    lines = count_lines(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_sorted_text(lines.where(F.col("n") == 1), "ngram", f"{out_dir}/{UNIGRAM_DIR}", n)
+        write_sorted_text(lines.where(F.col("n") == 2), "ngram", f"{out_dir}/{BIGRAM_DIR}", n)
+    finally:
+        lines.unpersist()
 
 
 def parse_count_text(lines: DataFrame, col: str = "value") -> DataFrame:
