@@ -54,6 +54,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the arguments, runs one job and writes or shows its result."""
     p = argparse.ArgumentParser(prog="python -m phraselab", description=__doc__.splitlines()[0])
     p.add_argument("job", nargs="?", help="job to run")
     p.add_argument("--data", help="folder holding the job's Parquet tables")

@@ -28,6 +28,7 @@ def checked_ratio(num: Column, den: Column, what: str) -> Column:
 
 
 def smoothed(count, total, vocab, what: str) -> Column:
+    """Add-one smoothed probability (count + 1) / (total + vocab); a zero denominator raises."""
     den = (_col(total) + _col(vocab)).cast("double")
     return checked_ratio((_col(count) + F.lit(1)).cast("double"), den, what)
 
@@ -38,8 +39,12 @@ def pointwise_kl(p, q) -> Column:
 
 
 def phraseness(p_fg_xy, p_fg_x, p_fg_y) -> Column:
+    """p_fg_xy * ln(p_fg_xy / (p_fg_x * p_fg_y)): how much more often the two words
+    occur together than independent words would."""
     return _col(p_fg_xy) * F.log(_col(p_fg_xy) / (_col(p_fg_x) * _col(p_fg_y)))
 
 
 def informativeness(p_fg_xy, p_bg_xy) -> Column:
+    """p_fg_xy * ln(p_fg_xy / p_bg_xy): how much more typical the phrase is of the
+    foreground than of the background."""
     return pointwise_kl(p_fg_xy, p_bg_xy)

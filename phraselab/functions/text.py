@@ -58,6 +58,7 @@ def second_word(key) -> Column:
 
 
 def stopword_array(stopwords: Iterable[str]) -> Column:
+    """The distinct stop words as a sorted array literal."""
     words = sorted(set(stopwords))
     return F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
 

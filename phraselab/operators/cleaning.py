@@ -44,6 +44,7 @@ def invalid_reason(count_col: str = "match_count") -> Column:
 
 
 def is_valid(count_col: str = "match_count") -> Column:
+    """Row validity before tokenising: n-gram, year and count present, count not negative."""
     return (F.col("ngram").isNotNull() & F.col("year").isNotNull()
             & F.col(count_col).isNotNull() & (F.col(count_col) >= 0))
 

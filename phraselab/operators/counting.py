@@ -78,10 +78,12 @@ def ngram_counts(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOP
 
 
 def unigram_counts(counts: DataFrame) -> DataFrame:
+    """(ngram, fg, bg) of the one-token keys."""
     return counts.where(F.col("n") == 1).select("ngram", "fg", "bg")
 
 
 def bigram_counts(counts: DataFrame) -> DataFrame:
+    """(ngram, fg, bg) of the keys of two or more tokens."""
     return counts.where(F.col("n") == 2).select("ngram", "fg", "bg")
 
 

@@ -106,6 +106,7 @@ def with_totals(features: DataFrame, totals) -> DataFrame:
 
 
 def probability_columns(t: dict[str, Column]) -> dict[str, Column]:
+    """The four smoothed probabilities as columns over the six counts and the totals."""
     return {
         "p_fg_xy": smoothed(F.col("xy_fg"), t["c2"], t["v2"], "the foreground phrase model"),
         "p_fg_x": smoothed(F.col("x_fg"), t["c1"], t["v1"], "the foreground word model"),

@@ -37,6 +37,7 @@ def find_phrases_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stoplist_words(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    """The distinct words of one named list of the stop-list table."""
     return (read_table(spark, data_dir, "stoplists")
             .where(F.col("list_name") == list_name).select("word").distinct())
 
@@ -232,6 +233,7 @@ def vocabulary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_relative_frequency_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly share of every key among its class, without writing it."""
     return timeseries.relative_frequency(valid_keyed_rows(read_count_rows(spark, data_dir)))
 
 

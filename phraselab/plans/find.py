@@ -53,6 +53,7 @@ def materialize_counts(counts: DataFrame) -> DataFrame:
 
 
 def collect_totals(counts: DataFrame) -> dict:
+    """The six corpus totals of a count table, as one collected row."""
     row = corpus_totals(counts).first()
     return {n: int(row[n]) for n in TOTAL_NAMES}
 
@@ -105,6 +106,7 @@ def counted(counts: DataFrame, materialize: bool = False) -> CountedCorpus:
 
 
 def features_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The six counts of every phrase of a counted corpus."""
     return phrase_features(corpus.counts, corpus.v1, corpus.v2, broadcast_rows=broadcast_rows)
 
 

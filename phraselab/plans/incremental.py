@@ -34,10 +34,12 @@ def _with_class(df: DataFrame) -> DataFrame:
 
 
 def merge_counts(table: AdditiveTable, counts: DataFrame, batch_id: str) -> bool:
+    """Adds a batch of counts to the count table; False when the batch was merged before."""
     return table.merge(counts, batch_id, derive=_with_class)
 
 
 def batch_counts(rows: DataFrame) -> DataFrame:
+    """Counts of one batch of raw rows, cleaned and filtered like the phrase finder's."""
     return ngram_counts(rows)
 
 

@@ -117,6 +117,7 @@ def split_scores(rows: DataFrame, labels: Sequence[int], label_of: Column,
 
 
 def top_per_split(scores: DataFrame, label_name: str, k: int) -> DataFrame:
+    """The ``k`` best phrases of each foreground, with their rank."""
     ranked = top_k_per_group(scores, ["label"], [F.col("score").desc(), F.col("phrase").asc()], k)
     return ranked.select(F.col("label").alias(label_name), "rank", "phrase", "score")
 

@@ -47,6 +47,7 @@ class StageError(RuntimeError):
 
 
 class StagedRun:
+    """One staged run in ``out_dir``: where each stage output lives and how to produce it."""
     def __init__(self, spark: SparkSession, out_dir: str, resume: bool = False,
                  year: int = DEFAULT_FOREGROUND_YEAR,
                  stopwords: Iterable[str] = DEFAULT_STOPWORDS, shards: int | None = None,
@@ -189,5 +190,6 @@ def run_staged(spark: SparkSession, raw_lines: DataFrame, out_dir: str,
 
 
 def stage_totals(spark: SparkSession, out_dir: str) -> dict:
+    """The six totals saved by a staged run in ``out_dir``."""
     return StagedRun(spark, out_dir, resume=True).totals()
 

@@ -16,6 +16,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 

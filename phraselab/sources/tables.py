@@ -15,10 +15,12 @@ ROW_COLUMNS = ("ngram", "year", "match_count", "volume_count", "source_file", "l
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -51,4 +53,5 @@ def read_count_rows(spark: SparkSession, data_dir: str, tag: bool = False) -> Da
 
 
 def read_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw count-file lines table: (file, line_no, line)."""
     return read_table(spark, data_dir, "count_lines")

@@ -129,6 +129,7 @@ def word_count_lines(word_counts: DataFrame) -> DataFrame:
 
 
 def write_word_counts(word_counts: DataFrame, path: str, shards: int | None = None) -> None:
+    """Phrase word counts as role-tagged text shards, each sorted by phrase."""
     n = _shards(word_counts.sparkSession, shards)
     write_sorted_text(word_count_lines(word_counts), "phrase", path, n)
 
@@ -149,6 +150,7 @@ def parse_word_count_text(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Role-tagged word counts back from text: (phrase, role, fg, bg)."""
     return parse_word_count_text(spark.read.text(path))
 
 

@@ -30,6 +30,7 @@ LOG_SCHEMA = "batch_id string, version bigint, folder string"
 
 
 class VersionedTable:
+    """Logged, immutable versions of one table in ``path``."""
     def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -80,6 +81,7 @@ class VersionedTable:
 
 
 class AdditiveTable(VersionedTable):
+    """Counters keyed by ``keys``; each batch's ``values`` are added key by key."""
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  values: Sequence[str], schema: str, keep: int = 2):
         super().__init__(spark, path, schema, keep)
@@ -103,6 +105,7 @@ class AdditiveTable(VersionedTable):
 
 
 class SnapshotTable(VersionedTable):
+    """A table whose whole content is replaced by each batch."""
     def replace(self, snapshot: DataFrame, batch_id: str) -> bool:
         """Stores ``snapshot`` as the table's content; False when the batch was seen."""
         return self._commit(batch_id, lambda current: snapshot)

@@ -202,4 +202,5 @@ def watermarked_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
 
 
 def top_phrases(scores: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best phrases of a score table with their rank."""
     return top_k(scores, k)
