@@ -65,7 +65,7 @@ def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     pieces = subword.Pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = subword.decode_documents(subword.encode_documents(documents(spark, data_dir), pieces), pieces)
+    decoded = subword.encode_documents(documents(spark, data_dir), pieces, decode=True)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
 

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from phraselab.llm.words import NO_ID, id_and_text, mix, with_null_ids
+from phraselab.llm.words import id_and_text, mix, with_null_ids
 from phraselab.session import materialize
 
 SPACE = "▁"  # how the format writes a space
@@ -52,6 +52,10 @@ class Pieces:
         return cls([None if hidden(i) else model.id_to_piece(i) for i in ids],
                    [model.get_score(i) for i in ids], next(i for i in ids if model.is_byte(i)), merges)
 
+    def ranked(self) -> list[int]:
+        """Ids of the pieces that texts contain, best score first."""
+        return sorted((i for i, t in enumerate(self.text) if t), key=lambda i: (-self.score[i], i))
+
     def as_bytes(self) -> list[bytes]:
         """What each id stands for in UTF-8."""
         return [bytes([i - self.first_byte]) if 0 <= i - self.first_byte < 256 else
@@ -91,7 +95,7 @@ class WordCutter:
         return codes, starts, hashes, np.diff(np.searchsorted(starts, heads), append=len(starts))
 
 
-def _groups(texts: list[str], limit: int = 1 << 20) -> Iterator[list[str]]:
+def _groups(texts: list[str], limit: int = 1 << 18) -> Iterator[list[str]]:
     held, size = [], 0
     for t in texts:
         held.append(t)
@@ -103,7 +107,7 @@ def _groups(texts: list[str], limit: int = 1 << 20) -> Iterator[list[str]]:
         yield held
 
 
-def _words(pieces, limit: int = 1 << 19):
+def _words(pieces, limit: int = 1 << 17):
     """Distinct words with their counts, added up over a task's texts until ``limit`` are held."""
     return lambda batches: _counted(batches, WordCutter(pieces.value), limit)
 
@@ -140,65 +144,82 @@ def _bit(at: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), at)
 
 
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, 6).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _end(edge: Column) -> Column:
+    return edge.bitwiseAND(F.lit(63)).cast("int")
+
+
+def _rank(edge: Column) -> Column:
+    return F.shiftright(edge, 12).cast("int")
+
+
 def _merge_fold(edges: Column, size: Column) -> Column:
     """Byte-pair merges as one fold over the lattice, best pieces first.
 
     The state has a bit for each place where two pieces meet. A piece that spans exactly two
     present ones removes the place between them.
     """
-    inner = lambda state, x: state.bitwiseAND(_bit(x["end"]) - _bit(x["start"] + 1))
-    ends = lambda state, x: state.bitwiseAND(_bit(x["start"]) + _bit(x["end"])) == _bit(x["start"]) + _bit(x["end"])
+    inner = lambda state, x: state.bitwiseAND(_bit(_end(x)) - _bit(_start(x) + 1))
+    ends = lambda state, x: state.bitwiseAND(_bit(_start(x)) + _bit(_end(x))) == _bit(_start(x)) + _bit(_end(x))
     state = F.aggregate(
-        F.filter(edges, lambda x: x["end"] - x["start"] > 1), _bit(size + 1) - 1,
+        F.filter(edges, lambda x: _end(x) - _start(x) > 1), _bit(size + 1) - 1,
         lambda s, x: F.when(ends(s, x) & (inner(s, x) != 0) & (inner(s, x).bitwiseAND(inner(s, x) - 1) == 0),
                             s.bitwiseXOR(inner(s, x))).otherwise(s))
     kept = F.transform(F.array(state), lambda s: F.filter(edges, lambda x: ends(s, x) & (inner(s, x) == 0)))[0]
-    return F.transform(F.array_sort(F.transform(kept, lambda x: F.struct(x["start"], x["id"]))), lambda x: x["id"])
+    return F.transform(F.array_sort(F.transform(kept, lambda x: F.struct(_start(x), _rank(x).alias("rank")))),
+                       lambda x: x["rank"])
 
 
 def _viterbi_fold(edges: Column, size: Column) -> Column:
     """The segmentation with the largest sum of scores, ties to the piece that starts first."""
-    none = F.struct(F.lit(float("-inf")).alias("sum"), F.lit(0).alias("start"), F.lit(0).alias("id"))
-    first = F.concat(F.array(F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("start"), F.lit(0).alias("id"))),
-                     F.array_repeat(none, size))
-    by_place = F.array_sort(F.transform(edges, lambda x: F.struct(x["end"], x["start"], x["id"], x["order"])))
+    place = lambda total, start, rank: F.struct(total.alias("sum"), start.alias("start"), rank.alias("rank"))
+    first = F.concat(F.array(place(F.lit(0.0), F.lit(0), F.lit(0))),
+                     F.array_repeat(place(F.lit(float("-inf")), F.lit(0), F.lit(0)), size))
+    by_place = F.array_sort(F.transform(edges, lambda x: F.struct(
+        _end(x["code"]).alias("end"), _start(x["code"]).alias("start"), _rank(x["code"]).alias("rank"), x["score"])))
     best = F.aggregate(by_place, first, lambda b, x: F.transform(b, lambda old, i: F.when(
-        (i == x["end"]) & (F.get(b, x["start"])["sum"] - x["order"] > old["sum"]),
-        F.struct((F.get(b, x["start"])["sum"] - x["order"]).alias("sum"), x["start"].alias("start"),
-                 x["id"].alias("id"))).otherwise(old)))
+        (i == x["end"]) & (F.get(b, x["start"])["sum"] + x["score"] > old["sum"]),
+        place(F.get(b, x["start"])["sum"] + x["score"], x["start"], x["rank"])).otherwise(old)))
     back = lambda b: F.aggregate(
-        F.sequence(F.lit(1), size), F.struct(size.alias("at"), F.expr("cast(array() as array<int>)").alias("ids")),
+        F.sequence(F.lit(1), size), F.struct(size.alias("at"), F.expr("cast(array() as array<int>)").alias("ranks")),
         lambda s, _: F.when(s["at"] > 0, F.struct(F.get(b, s["at"])["start"].alias("at"), F.concat(
-            F.array(F.get(b, s["at"])["id"]), s["ids"]).alias("ids"))).otherwise(s))["ids"]
+            F.array(F.get(b, s["at"])["rank"]), s["ranks"]).alias("ranks"))).otherwise(s))["ranks"]
     return F.transform(F.array(best), back)[0]
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Adds ``ids`` to a table of ``hash, word``: the word's piece ids.
+    """Turns a table of ``hash, word`` into ``hash, ranks``: the word's pieces.
 
     Words have 1 to ``MAX_WORD`` characters, with spaces written as in the pieces, and distinct
-    hashes. A character without a piece of its own has minus its code point in place of an id.
+    hashes. A piece's rank is its place in :meth:`Pieces.ranked`; a character without a piece has
+    the number of pieces plus its code point. An edge of the lattice is one number made of rank,
+    start and end, so that edges sort by rank.
     """
-    rows = [(t, i, -s) for i, (t, s) in enumerate(zip(pieces.text, pieces.score)) if t]
+    ranked = pieces.ranked()
+    rows = [(pieces.text[i], r, float(pieces.score[i])) for r, i in enumerate(ranked)]
     longest = max((len(t) for t, _, _ in rows), default=1)
-    worst = max((r[2] for r in rows), default=0.0) + 10
-    table = words.sparkSession.createDataFrame(rows, "piece string, id int, order double")
-    edges = (words.select("hash", "word", F.length("word").alias("size"))
+    worst = min((s for _, _, s in rows), default=0.0) - 10
+    table = words.sparkSession.createDataFrame(rows, "piece string, rank long, score double")
+    code = F.shiftleft(F.coalesce("rank", F.ascii("piece") + F.lit(len(ranked)).cast("long")), 12) + F.col("start") * 64 + F.col("end")
+    edge = code if pieces.merges else F.struct(code.alias("code"), F.coalesce("score", F.lit(worst)).alias("score"))
+    # dealt by word first: the lattice, twenty times as many rows, then needs no shuffle
+    edges = (words.select("hash", "word", F.length("word").alias("size")).repartition("hash")
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("size"), F.col("start") + longest))))
              .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
              .select("hash", "size", "start", "end", "piece")
              .join(F.broadcast(table), "piece", "left")  # the model's pieces, whatever the corpus
-             .where("id is not null or end = start + 1")
-             .select("hash", "size", F.struct(F.coalesce("order", F.lit(worst)).alias("order"), "start", "end",
-                                              F.coalesce("id", -F.ascii("piece")).alias("id")).alias("edge")))
+             .where("rank is not null or end = start + 1").select("hash", "size", edge.alias("edge")))
     fold = _merge_fold if pieces.merges else _viterbi_fold
-    return (edges.groupBy("hash").agg(F.first("size").alias("size"), F.array_sort(F.collect_list("edge")).alias("edges"))
-            .select("hash", fold(F.col("edges"), F.col("size")).alias("ids")))
+    return (edges.groupBy("hash").agg(F.max("size").alias("size"), F.sort_array(F.collect_list("edge")).alias("edges"))
+            .select("hash", fold(F.col("edges"), F.col("size")).alias("ranks")))
 
 
 class _Table:
-    """Piece ids by word hash, in flat arrays."""
+    """Ranks of the pieces by word hash, in flat arrays."""
 
     def __init__(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
         order = np.argsort(hashes)
@@ -206,7 +227,7 @@ class _Table:
         self.starts = (np.cumsum(sizes) - sizes)[order]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all words in a row, ids per word, and which words are here; others have one, ABSENT."""
+        """Ranks of all words in a row, ranks per word, and which words are here; others have one, ABSENT."""
         if not len(self.hashes):
             return np.full(len(hashes), ABSENT), np.ones(len(hashes), np.int64), np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -218,13 +239,14 @@ class _Table:
         return ids, sizes, known
 
 
-def _with_bytes(ids: np.ndarray, first_byte: int) -> np.ndarray:
-    """Replaces minus a code point by the ids of the character's bytes."""
-    odd = (ids < 0) & (ids != ABSENT)
+def _as_ids(ranks: np.ndarray, ranked: np.ndarray, first_byte: int) -> np.ndarray:
+    """Piece ids by rank; characters without a piece become the ids of their bytes."""
+    ids = np.where(ranks == ABSENT, ABSENT, ranked[np.clip(ranks, 0, len(ranked) - 1)])
+    odd = ranks >= len(ranked)
     if not odd.any():
         return ids
-    raw = [np.frombuffer(chr(-i).encode("utf-8", "surrogatepass"), np.uint8) + np.int32(first_byte)
-           for i in ids[odd].tolist()]
+    raw = [np.frombuffer(chr(i).encode("utf-8", "surrogatepass"), np.uint8) + np.int32(first_byte)
+           for i in (ranks[odd] - len(ranked)).tolist()]
     sizes = np.ones(len(ids), dtype=np.int64)
     sizes[odd] = [len(r) for r in raw]
     out = np.repeat(ids, sizes)
@@ -232,9 +254,20 @@ def _with_bytes(ids: np.ndarray, first_byte: int) -> np.ndarray:
     return out
 
 
+def _decode(pieces):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = pieces.value.as_bytes()
+        for batch in batches:
+            texts = [b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+                     for ids in batch["token_ids"]]
+            yield batch.assign(decoded=texts)
+    return run
+
+
 def _encode(pieces, table):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter, first_byte = WordCutter(pieces.value), pieces.value.first_byte
+        ranked = np.array(pieces.value.ranked(), dtype=np.int32)
         for batch in batches:
             at = 0
             for texts in _groups([t or "" for t in batch["text"]]):
@@ -247,18 +280,19 @@ def _encode(pieces, table):
                 yield batch.iloc[at:at + len(texts)].assign(
                     token_ids=[p if t else p[:0] for p, t in zip(parts, texts)],
                     absent=[a if t else [] for a, t in zip(absent, texts)]).assign(
-                    token_ids=lambda b: [_with_bytes(p, first_byte) for p in b["token_ids"]])
+                    token_ids=lambda b: [_as_ids(p, ranked, first_byte) for p in b["token_ids"]])
                 at += len(texts)
     return run
 
 
 def _fill(pieces):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranked = np.array(pieces.value.ranked(), dtype=np.int32)
         for batch in batches:
             full = []
             for ids, absent, found in zip(batch["token_ids"], batch["absent"], batch.pop("found")):
                 if len(absent):
-                    known = {f["hash"]: _with_bytes(np.array(f["ids"], np.int32), pieces.value.first_byte) for f in found}
+                    known = {f["hash"]: _as_ids(np.array(f["ranks"], np.int32), ranked, pieces.value.first_byte) for f in found}
                     parts = np.split(ids, np.flatnonzero(ids == ABSENT))
                     ids = np.concatenate([parts[0], *(x for h, p in zip(absent, parts[1:]) for x in (known[h], p[1:]))])
                 full.append(ids)
@@ -266,12 +300,16 @@ def _fill(pieces):
     return run
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, max_table: int = MAX_TABLE) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_table: int = MAX_TABLE) -> DataFrame:
     """``doc_id, text, token_ids`` for every document; other columns are ignored.
 
-    Byte-pair models give the ids that the format's own library gives (for models that leave
-    texts as they are and put a space in front). Only a run of over ``MAX_WORD`` characters that no piece boundary must
-    cut is cut there. Characters without a piece become their bytes. Null and empty texts have no ids.
+    Byte-pair models give the ids that the format's own library gives, for models that leave texts
+    as they are and put a space in front; only a word of over ``MAX_WORD`` characters is cut there.
+    Characters without a piece become their bytes. Null and empty texts have no ids.
+
+    With ``decode`` there is a column ``decoded``: the text that the ids stand for. It equals the
+    text, except that the format reads its own sign for a space, U+2581, as a space. A null text
+    comes back empty.
 
     The words' ids are broadcast, the most frequent ones first, up to ``max_table`` words. Rarer words
     are joined in by hash and put in their places.
@@ -291,37 +329,19 @@ def encode_documents(docs: DataFrame, pieces: Pieces, max_table: int = MAX_TABLE
                 least = row["n"] + 1
                 break
         common = encoded.join(words.where(F.col("n") >= least).select("hash"), "hash", "left_semi")
-    found = common.select("hash", "ids").toArrow()
-    lists = found["ids"].combine_chunks()
+    found = common.select("hash", "ranks").toArrow()
+    lists = found["ranks"].combine_chunks()
     table = spark.sparkContext.broadcast(_Table(found["hash"].to_numpy(), np.diff(lists.offsets.to_numpy()),
                                                 lists.values.to_numpy()))
     schema = "doc_id long, text string, token_ids array<int>"
-    out = texts.mapInPandas(_encode(shared, table), f"{schema}, absent array<long>")
+    finish, full = (_decode(shared), f"{schema}, decoded string") if decode else (lambda batches: batches, schema)
+    encode = _encode(shared, table)
     if not least:
-        return with_null_ids(out.drop("absent"))
+        return with_null_ids(texts.mapInPandas(
+            lambda batches: finish(b.drop(columns="absent") for b in encode(batches)), full))
+    out = texts.mapInPandas(encode, f"{schema}, absent array<long>")
     out = materialize(out.withColumn("row", F.monotonically_increasing_id()), "encoded")
     rare = (out.select("row", F.explode(F.array_distinct("absent")).alias("hash")).join(encoded, "hash")
-            .groupBy("row").agg(F.collect_list(F.struct("hash", "ids")).alias("found")))
-    return with_null_ids(out.join(rare, "row", "left").drop("row").mapInPandas(_fill(shared), schema))
-
-
-def _decode(pieces):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pieces.value.as_bytes()
-        for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
-                     for ids in batch["token_ids"]]
-            yield batch.assign(decoded=texts)
-    return run
-
-
-def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """Adds ``decoded``, the text that ``token_ids`` stand for, to ``doc_id, text, token_ids``.
-
-    It equals the encoded text, except that the format reads its own sign for a space, U+2581, as a
-    space. A null text comes back empty.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-    plain = encoded.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "token_ids")
-    return with_null_ids(plain.mapInPandas(
-        _decode(shared), "doc_id long, text string, token_ids array<int>, decoded string"))
+            .groupBy("row").agg(F.collect_list(F.struct("hash", "ranks")).alias("found")))
+    return with_null_ids(out.join(rare, "row", "left").drop("row")
+                         .mapInPandas(lambda batches: finish(_fill(shared)(batches)), full))
