@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from phraselab.session import materialize
+
 _BLOCK = 4096
 
 
@@ -51,7 +53,7 @@ def context_limit_table(histogram: DataFrame) -> DataFrame:
 
     Sums run within blocks of lengths and over the blocks' totals, so no task holds all lengths.
     """
-    held = histogram.withColumn("tokens", F.col("n_tokens") * F.col("n_docs")).withColumn(
+    held = materialize(histogram, "token-lengths").withColumn("tokens", F.col("n_tokens") * F.col("n_docs")).withColumn(
         "block", F.floor(F.col("n_tokens") / _BLOCK))
     after = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(1))
