@@ -4,14 +4,18 @@ A similarity join with prefix filtering: under one global order of the n-grams,
 first, two sets that are similar enough share an n-gram among the first few of each. Only
 documents that share such a prefix n-gram are compared.
 
-* One pass over the texts finds classes of documents with equal n-gram sets and a frequency
-  sketch of fixed size (one counter per hash bucket), which defines the order. Any order gives
-  the same result; frequent n-grams last keeps shared boilerplate out of the prefixes.
-* A second pass writes each class's prefix n-grams with their position.
-* Candidates of one n-gram are compared with one leader of it first. Documents linked that way
-  need no comparison with each other, so a large group of near copies costs a few comparisons
-  per member. What is left, pairs in different components, is then joined in full.
-* Length, position and suffix bounds discard pairs; the rest are verified once, exactly.
+* One pass over the texts finds classes of documents with equal n-gram sets and a word count
+  sketch of fixed size (one counter per hash bucket). An n-gram ranks by the count of its rarest
+  word, which bounds its own. Any order gives the same result; this one keeps shared boilerplate
+  out of the prefixes.
+* A second pass writes each class's prefix n-grams, and how its set spreads over a few cells of
+  the hash range.
+* The few documents of a rare n-gram are compared with each other. Where an n-gram has a crowd
+  of documents, each is compared with a few leaders first. Documents linked that way need no
+  comparison with each other, so a large group of near copies costs a few comparisons per member.
+  What is left, pairs in different components, is then joined in full.
+* Length, position and suffix bounds discard pairs; the rest are verified once, exactly. The
+  suffix bound is the difference of the sets' cells, which adds up to n-grams that cannot match.
 """
 
 from __future__ import annotations
@@ -23,12 +27,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from phraselab.llm.components import connected_components
-from phraselab.llm.words import id_and_text, mix, shingle_set, with_null_ids
+from phraselab.llm.words import id_and_text, mix, shingle_set, split_words, with_null_ids
 from phraselab.session import materialize
 
-SKETCH_BITS = 18
+SKETCH_BITS = 20
 SLICE = 1 << 14
 LEADER_ROUNDS = 6
+CROWD = 32
+LEADERS = 8
+CELL_BITS = 5
+MAX_BROADCAST = 1 << 20  # ids of 8 bytes
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -45,13 +53,14 @@ def _profiles(width: int):
         for batch in batches:
             sizes, classes, fresh = [], [], []
             for text in batch["text"]:
-                s = shingle_set(text, width)
+                words = split_words(text)
+                s, _ = shingle_set(words, width)
                 c = _class_of(s)
                 sizes.append(len(s))
                 classes.append(c)
                 if c not in seen:
                     seen.add(c)
-                    fresh.append(s)
+                    fresh.append(words)
             if fresh:
                 buckets = (np.concatenate(fresh) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
                 counts += np.bincount(buckets, minlength=len(counts))
@@ -61,7 +70,7 @@ def _profiles(width: int):
             part = counts[i:i + SLICE]
             if part.any():
                 yield pd.DataFrame({"doc_id": [None], "size": [None], "class": [None],
-                                    "slice": [i // SLICE], "counts": [part.astype("<i8").tobytes()]})
+                                    "slice": [i // SLICE], "counts": [part.astype("<i4").tobytes()]})
     return run
 
 
@@ -69,38 +78,36 @@ def _sum_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, blob in zip(batch["slice"], batch["counts"]):
-            part = np.frombuffer(blob, dtype="<i8")
-            sums[k] = sums[k] + part if k in sums else part
+            sums[k] = sums.get(k, 0) + np.frombuffer(blob, dtype="<i4").astype("<i8")
     if sums:
         yield pd.DataFrame({"slice": list(sums), "counts": [v.tobytes() for v in sums.values()]})
 
 
-def _in_order(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """The set by rising frequency bucket, ties by hash."""
-    f = frequency[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-    return shingles[np.argsort(f, kind="stable")]
+def _in_order(shingles: np.ndarray, first: np.ndarray, words: np.ndarray, width: int,
+              frequency: np.ndarray) -> np.ndarray:
+    """The set by the rising count of each n-gram's rarest word, ties by hash."""
+    counts = frequency[(words >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+    rarest = np.min([counts[first + i] for i in range(min(width, len(words)))], axis=0)
+    return shingles[np.argsort(rarest, kind="stable")]
 
 
 def _prefixes(width: int, percent: int, frequency):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            grams, owners, sizes, places = [], [], [], []
+            rows = []
             for text in batch["text"]:
-                s = shingle_set(text, width)
+                words = split_words(text)
+                s, first = shingle_set(words, width)
                 c = _class_of(s)
                 if not len(s) or c in seen:
                     continue
                 seen.add(c)
                 n = len(s) - -(-percent * len(s) // 100) + 1
-                grams.append(_in_order(s, frequency.value)[:n])
-                owners.append(np.full(n, c))
-                sizes.append(np.full(n, len(s), dtype=np.int32))
-                places.append(np.arange(n, dtype=np.int32))
-            if grams:
-                yield pd.DataFrame({"gram": np.concatenate(grams).view(np.int64),
-                                    "class": np.concatenate(owners), "size": np.concatenate(sizes),
-                                    "place": np.concatenate(places)})
+                cells = np.bincount((s >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=1 << CELL_BITS)
+                rows.append((c, len(s), np.minimum(cells, 32767).astype(np.int16),
+                             _in_order(s, first, words, width, frequency.value)[:n].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["class", "size", "cells", "grams"])
     return run
 
 
@@ -108,24 +115,15 @@ def _sets(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "grams": [shingle_set(t, width).tobytes() for t in batch["text"]]})
+                                "grams": [shingle_set(split_words(t), width)[0].tobytes() for t in batch["text"]]})
     return run
 
 
-def similar(x: np.ndarray, y: np.ndarray, percent: int, pivots: int = 16) -> bool:
-    """True when ``100 * |x and y| >= percent * |x or y|``, for two sorted distinct sets.
-
-    First the suffix bound: the sets are cut at common pivots, and the differences of the
-    parts' sizes add up to elements that cannot match.
-    """
-    total = len(x) + len(y)
-    need = -(-percent * total // (100 + percent))
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """True when ``100 * |x and y| >= percent * |x or y|``, for two sorted distinct sets."""
+    need = -(-percent * (len(x) + len(y)) // (100 + percent))
     if min(len(x), len(y)) < need:
         return False
-    cuts = x[np.linspace(0, len(x) - 1, min(pivots, len(x))).astype(np.int64)]
-    parts = [np.diff(np.searchsorted(s, cuts), prepend=0, append=len(s)) for s in (x, y)]
-    if np.abs(parts[0] - parts[1]).sum() > total - 2 * need:
-        return False
     at = np.minimum(np.searchsorted(y, x), len(y) - 1)
     return int((y[at] == x).sum()) >= need
 
@@ -140,23 +138,24 @@ def _verify(percent: int):
 
 
 def _possible(percent: int):
-    """Length and position bounds of a pair (size, place) and (size2, place2)."""
+    """Length, position and suffix bounds of two postings of an n-gram."""
     need = F.ceil(F.lit(percent) * (F.col("size") + F.col("size2")) / F.lit(100 + percent))
     left = F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     longest = F.least(F.col("place"), F.col("place2"))
-    return (F.least("size", "size2") >= need) & (left + longest >= need)
+    apart = F.aggregate(F.zip_with("cells", "cells2", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
+                        F.lit(0), lambda s, x: s + x)
+    return ((F.least("size", "size2") >= need) & (left + longest >= need)
+            & (apart <= F.col("size") + F.col("size2") - 2 * need))
 
 
-def _pairs(joined: DataFrame, percent: int) -> DataFrame:
-    return (joined.where(_possible(percent)).where("node <> node2")
+def _pairs(met: DataFrame) -> DataFrame:
+    return (met.where("node <> node2")
             .select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
             .distinct())
 
 
-def _with_component(postings: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_component(postings: DataFrame, links: DataFrame) -> DataFrame:
     """Postings of n-grams whose documents lie in several components, with the component."""
-    if links is None:
-        return postings.withColumn("component", F.col("node"))
     found = connected_components(links)
     held = (postings.join(found, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
@@ -197,52 +196,60 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     classes = members.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("node"))
 
     prefixes = materialize(texts.mapInPandas(
-        _prefixes(width, percent, frequency), "gram long, class long, size int, place int"), "prefixes")
-    shared = (prefixes.groupBy("gram").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
-              .where("lo < hi").select("gram"))
+        _prefixes(width, percent, frequency),
+        "class long, size int, cells array<short>, grams array<long>"), "prefixes")
+    placed = prefixes.select("class", F.posexplode("grams").alias("place", "gram"))
+    shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    heads = prefixes.drop("grams").dropDuplicates(["class"]).join(classes.where("node is not null"), "class")
     postings = materialize(
-        prefixes.join(shared, "gram").dropDuplicates(["gram", "class"])
-        .join(classes.where("node is not null"), "class").select("gram", "node", "size", "place"),
-        "postings")
-    wanted = postings.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInPandas(_sets(width), "doc_id long, grams binary"), "sets")
+        placed.join(shared, "gram").dropDuplicates(["gram", "class"])
+        .join(heads, "class").select("gram", "n", "node", "size", "place", "cells"), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+        if wanted.count() <= MAX_BROADCAST:
+            wanted = F.broadcast(wanted)
+        sets = materialize(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                           .mapInPandas(_sets(width), "doc_id long, grams binary"), "sets")
         side = lambda node, name: sets.select(F.col("doc_id").alias(node), F.col("grams").alias(name))
         return materialize(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
                            .mapInPandas(_verify(percent), "a long, b long"), "links")
 
-    links, tried, before = None, None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        held = materialize(_with_component(postings, links), "open")
+    def candidates(held: DataFrame, leaders: int | None) -> DataFrame:
+        """Pairs of postings in different components, or each document with leaders of its n-grams."""
+        other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "cells", "component")))
+        if leaders is None:
+            met = held.join(other, "gram").where("node < node2")
+        else:
+            first = F.min(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2", "size2", "place2", "cells2", "component2"))
+            met = held.join(other.groupBy("gram").agg(first.alias("l")).select("gram", "l.*"), "gram")
+        met = met.where("component <> component2")
+        if leaders is not None:
+            chosen = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
+            met = (met.where(_possible(percent)).groupBy("node").agg(F.slice(chosen, 1, LEADERS).alias("l"))
+                   .select("node", F.explode("l.node2").alias("node2")))
+            return _pairs(met)
+        return _pairs(met.where(_possible(percent)))
+
+    alone = postings.withColumn("component", F.col("node"))
+    tried = materialize(candidates(alone.where(F.col("n") <= CROWD), None)
+                        .unionByName(candidates(alone.where(F.col("n") > CROWD), 0)).distinct(), "pairs")
+    links, before = verified(tried), None
+    for turn in range(1, LEADER_ROUNDS + 1):
+        held = materialize(_with_component(postings.where(F.col("n") > CROWD), links), "open")
         pairs, rows = _open_pairs(held)
         if not pairs:
             break
         last = turn == LEADER_ROUNDS or pairs <= 4 * rows or (before is not None and pairs > before // 2)
         before = pairs
-        other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "component")))
-        if not last:
-            leader = F.min(F.struct(F.xxhash64("node2", F.lit(turn)), "node2", "size2", "place2", "component2"))
-            other = other.groupBy("gram").agg(leader.alias("l")).select("gram", "l.*")
-            met = held.join(other, "gram")
-        else:
-            met = held.join(other, "gram").where("node < node2")
-        found = _pairs(met.where("component <> component2"), percent)
-        if tried is not None:
-            found = found.join(tried, ["a", "b"], "left_anti")
-        found = materialize(found, "pairs")
-        tried = found if tried is None else tried.unionByName(found)
-        new = verified(found)
-        links = new if links is None else links.unionByName(new)
+        found = materialize(candidates(held, None if last else turn).join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.unionByName(found)
+        links = links.unionByName(verified(found))
         if last:
             break
 
     out = members.join(classes, "class", "left")
-    if links is None:
-        component = F.col("node")
-    else:
-        out = out.join(connected_components(links), "node", "left")
-        component = F.coalesce("component", "node")
+    out = out.join(connected_components(links), "node", "left")
+    component = F.coalesce("component", "node")
     return out.select("doc_id", F.col("size").alias("n_shingles"),
                       F.when(F.col("size") > 0, component).otherwise(F.col("doc_id")).alias("component_id"))

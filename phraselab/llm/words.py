@@ -36,16 +36,17 @@ def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``width`` words of a text.
+def split_words(text: str | None) -> np.ndarray:
+    """Hashes of a text's words: A-Z count as a-z, and ASCII white space separates words."""
+    return word_hashes(text.encode("utf-8", "surrogatepass").lower().split() if text else [])
 
-    A-Z count as a-z, and words are separated by ASCII white space. A text with fewer words
-    has its whole word sequence as one shingle; one without words has none.
+
+def shingle_set(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the runs of ``width`` words, and where each first occurs.
+
+    A text with fewer words has its whole word sequence as one shingle; one without words has none.
     """
-    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    return np.unique(sequence_hashes(word_hashes(words), min(width, len(words))))
+    return np.unique(sequence_hashes(words, max(1, min(width, len(words)))), return_index=True)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
