@@ -85,7 +85,7 @@ def _compare(threshold: float):
         first, second = key[1], key[2]
         side = [group[group["tile"] == t] for t in dict.fromkeys((first, second))]
         ids = np.concatenate([s["vec_id"].to_numpy(dtype=np.int64) for s in side])
-        rows = [np.frombuffer(b"".join(s["unit"]), np.float64).reshape(len(s), -1) for s in side]
+        rows = [np.frombuffer(b"".join(s["unit"]), np.float64).reshape(len(s), key[0]) for s in side]
         offset = len(rows[0]) if len(side) == 2 else 0
         counts, edges = np.zeros(len(ids), dtype=np.int64), []
         for x in range(0, len(rows[0]), _BLOCK):
