@@ -15,11 +15,18 @@ from phraselab.session import materialize
 from phraselab.sources.tables import read_table
 
 MIN_QUALITY = 0.3
+MAX_BROADCAST = 1 << 20
 
 
 def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``rejected``; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose ids are not in ``rejected``; those without an id stay.
+
+    Up to ``MAX_BROADCAST`` ids are broadcast, so that the texts need no shuffle.
+    """
+    ids = materialize(rejected.select("doc_id").distinct(), "rejected")
+    if ids.count() <= MAX_BROADCAST:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, which are in no language, and names missing languages."""
+    """Drops documents without a letter, which are in no language."""
     found = language_id.identify_language(docs, language_id.learn_prototypes(docs)).where("doc_id is not null")
     return _kept(docs, found.where("lang_pred = 'und'"))
 
@@ -37,7 +44,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with a similarity of 0.8 or more in five-word shingles."""
     groups = ngram_join.ngram_jaccard_components(docs, width=5, percent=80)
-    return _kept(docs, groups.where("component_id <> doc_id")).dropDuplicates(["doc_id"])
+    return _kept(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
