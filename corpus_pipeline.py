@@ -44,7 +44,10 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with a similarity of 0.8 or more in five-word shingles."""
     groups = ngram_join.ngram_jaccard_components(docs, width=5, percent=80)
-    return _kept(docs, groups.where("component_id <> doc_id"))
+    kept = _kept(docs, groups.where("component_id <> doc_id"))
+    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _kept(kept, repeated).unionByName(once.select(kept.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
