@@ -77,5 +77,7 @@ def textrank(bigram_counts: DataFrame, damping: float = DAMPING, tol: float = 1e
                 ranks = new
                 break
         ranks = new
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} steps")
     return (ranks.join(nodes.select("node", "degree"), "node")
             .select(F.col("node").alias("word"), F.col("r").alias("rank"), "degree"))

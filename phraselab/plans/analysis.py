@@ -99,7 +99,7 @@ def find_phrases_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def informative_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, fg, bg, informativeness) of every word: how typical it is of the foreground."""
     c = _corpus(spark, data_dir)
-    t = {k: F.lit(v) for k, v in c.totals.items()}
+    t = {k: F.lit(v).cast("bigint") for k, v in c.totals.items()}
     p_fg = smoothed(F.col("fg"), t["c1"], t["v1"], "the foreground word model")
     p_bg = smoothed(F.col("bg"), t["b1"], t["v1"], "the background word model")
     return (unigram_counts(c.counts)
@@ -111,12 +111,12 @@ def collocations_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phrase, total, phraseness): fixed word combinations over all years together."""
     c = _corpus(spark, data_dir)
     t = c.totals
-    t1 = F.lit(t["c1"] + t["b1"])
-    t2 = F.lit(t["c2"] + t["b2"])
+    t1 = F.lit(t["c1"] + t["b1"]).cast("bigint")
+    t2 = F.lit(t["c2"] + t["b2"]).cast("bigint")
     f = phrase_features(c.counts, c.v1, c.v2)
-    p_xy = smoothed(F.col("xy_fg") + F.col("xy_bg"), t2, F.lit(t["v2"]), "the phrase model")
-    p_x = smoothed(F.col("x_fg") + F.col("x_bg"), t1, F.lit(t["v1"]), "the word model")
-    p_y = smoothed(F.col("y_fg") + F.col("y_bg"), t1, F.lit(t["v1"]), "the word model")
+    p_xy = smoothed(F.col("xy_fg") + F.col("xy_bg"), t2, F.lit(t["v2"]).cast("bigint"), "the phrase model")
+    p_x = smoothed(F.col("x_fg") + F.col("x_bg"), t1, F.lit(t["v1"]).cast("bigint"), "the word model")
+    p_y = smoothed(F.col("y_fg") + F.col("y_bg"), t1, F.lit(t["v1"]).cast("bigint"), "the word model")
     return f.select("phrase", (F.col("xy_fg") + F.col("xy_bg")).alias("total"),
                     phraseness_expr(p_xy, p_x, p_y).alias("phraseness"))
 

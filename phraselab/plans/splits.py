@@ -138,6 +138,7 @@ def top_phrases_per_decade(spark: SparkSession, data_dir: str,
                            decades: Sequence[int] = DECADES, k: int = 10) -> DataFrame:
     """For each decade, its ``k`` best phrases against all other years."""
     rows = read_count_rows(spark, data_dir)
-    start = F.col("year") - F.pmod(F.col("year"), F.lit(10))
-    label = F.when(start.isin(list(decades)), start)
+    year = F.col("year").cast("bigint")  # the smallest year has no decade start within an int
+    start = year - F.pmod(year, F.lit(10))
+    label = F.when(start.isin(list(decades)), start.cast("int"))
     return top_per_split(split_scores(rows, decades, label), "decade", k)

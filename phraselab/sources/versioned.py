@@ -10,10 +10,10 @@ between the two steps) is simply ignored by readers.
 * :class:`SnapshotTable` replaces the whole content per batch.
 
 Each version is a full copy; a table format with an in-place MERGE would touch only the
-files holding changed keys. Versions and log entries this object wrote are removed once
-``keep`` newer ones exist, so a long-running stream neither accumulates copies nor reads an
-ever longer log (a stream only ever replays its latest micro-batch). Versions written by
-earlier runs are left alone.
+files holding changed keys. Versions this object wrote are removed once ``keep`` newer ones
+exist, so a long-running stream does not accumulate copies. The log keeps every batch id for
+ever, a few bytes each: a batch replayed at any later time is still skipped. Versions written
+by earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.keep = max(keep, 1)
-        self._written: list[tuple[str, str]] = []
+        self._written: list[str] = []
 
     def _log(self) -> list:
         log_dir = f"{self.path}/_batches"
@@ -72,11 +72,9 @@ class VersionedTable:
         log_entry = f"{self.path}/_batches/{version:06d}-{tag}"
         (self.spark.createDataFrame([(batch_id, version, folder)], LOG_SCHEMA)
          .coalesce(1).write.mode("errorifexists").json(log_entry))
-        self._written.append((log_entry, folder))
+        self._written.append(folder)
         while len(self._written) > self.keep:
-            old_entry, old_folder = self._written.pop(0)
-            fs.remove_own(self.spark, old_entry)
-            fs.remove_own(self.spark, old_folder)
+            fs.remove_own(self.spark, self._written.pop(0))
         return True
 
 

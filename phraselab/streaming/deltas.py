@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from phraselab.functions.text import DEFAULT_STOPWORDS, class_of_key, has_stopword
 from phraselab.operators.cleaning import foreground_year, with_tokens
 from phraselab.plans.find import counted, scores_of, top_k
+from phraselab.sources import fs
+from phraselab.sources.tables import table_path
 from phraselab.sources.versioned import AdditiveTable, SnapshotTable
 
 DELTA_SCHEMA = ("delta_id bigint, ngram string, year int, delta bigint, producer string, "
@@ -46,7 +48,10 @@ def read_deltas(spark: SparkSession, path: str, file_glob: str | None = None,
 
 
 def read_delta_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``count_deltas`` table of a data folder, read as a stream."""
+    """The ``count_deltas`` table of a data folder, one file or a folder of them, as a stream."""
+    path = table_path(data_dir, "count_deltas")
+    if fs.is_folder(spark, path):
+        return read_deltas(spark, path)
     return read_deltas(spark, data_dir, file_glob="count_deltas.parquet")
 
 
