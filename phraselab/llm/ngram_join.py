@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from phraselab.llm.components import connected_components
+from phraselab.llm.components import connected_components, materialize_small
 from phraselab.llm.words import id_and_text, mix, shingle_set, split_words, with_null_ids
 from phraselab.session import materialize
 
@@ -206,14 +206,15 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         .join(heads, "class").select("gram", "n", "node", "size", "place", "cells"), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-        if wanted.count() <= MAX_BROADCAST:
+        n = pairs.count()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if 2 * n <= MAX_BROADCAST:
             wanted = F.broadcast(wanted)
         sets = materialize(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                            .mapInPandas(_sets(width), "doc_id long, grams binary"), "sets")
         side = lambda node, name: sets.select(F.col("doc_id").alias(node), F.col("grams").alias(name))
-        return materialize(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
-                           .mapInPandas(_verify(percent), "a long, b long"), "links")
+        return materialize_small(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+                                 .mapInPandas(_verify(percent), "a long, b long"), "links", n)
 
     def candidates(held: DataFrame, leaders: int | None) -> DataFrame:
         """Pairs of postings in different components, or each document with leaders of its n-grams."""
@@ -232,17 +233,19 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         return _pairs(met.where(_possible(percent)))
 
     alone = postings.withColumn("component", F.col("node"))
-    tried = materialize(candidates(alone.where(F.col("n") <= CROWD), None)
-                        .unionByName(candidates(alone.where(F.col("n") > CROWD), 0)).distinct(), "pairs")
+    rows = postings.count()
+    tried = materialize_small(candidates(alone.where(F.col("n") <= CROWD), None)
+                        .unionByName(candidates(alone.where(F.col("n") > CROWD), 0)).distinct(), "pairs", rows)
     links, before = verified(tried), None
     for turn in range(1, LEADER_ROUNDS + 1):
-        held = materialize(_with_component(postings.where(F.col("n") > CROWD), links), "open")
+        held = materialize_small(_with_component(postings.where(F.col("n") > CROWD), links), "open", rows)
         pairs, rows = _open_pairs(held)
         if not pairs:
             break
         last = turn == LEADER_ROUNDS or pairs <= 4 * rows or (before is not None and pairs > before // 2)
         before = pairs
-        found = materialize(candidates(held, None if last else turn).join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = materialize_small(candidates(held, None if last else turn)
+                                  .join(tried, ["a", "b"], "left_anti"), "pairs", pairs if last else rows)
         tried = tried.unionByName(found)
         links = links.unionByName(verified(found))
         if last:
