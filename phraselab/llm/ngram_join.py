@@ -8,14 +8,14 @@ documents that share such a prefix n-gram are compared.
   sketch of fixed size (one counter per hash bucket). An n-gram ranks by the count of its rarest
   word, which bounds its own. Any order gives the same result; this one keeps shared boilerplate
   out of the prefixes.
-* A second pass writes each class's prefix n-grams, and how its set spreads over a few cells of
-  the hash range.
+* A second pass writes each class's prefix n-grams, and a bit per cell of the hash range: whether
+  the set has an odd number of n-grams there.
 * The few documents of a rare n-gram are compared with each other. Where an n-gram has a crowd
   of documents, each is compared with a few leaders first. Documents linked that way need no
   comparison with each other, so a large group of near copies costs a few comparisons per member.
   What is left, pairs in different components, is then joined in full.
 * Length, position and suffix bounds discard pairs; the rest are verified once, exactly. The
-  suffix bound is the difference of the sets' cells, which adds up to n-grams that cannot match.
+  suffix bound is the number of cells whose bits differ: each holds an n-gram that only one set has.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SLICE = 1 << 14
 LEADER_ROUNDS = 6
 CROWD = 32
 LEADERS = 8
-CELL_BITS = 5
+CELL_BITS = 9
 MAX_BROADCAST = 1 << 20  # ids of 8 bytes
 
 
@@ -91,6 +91,12 @@ def _in_order(shingles: np.ndarray, first: np.ndarray, words: np.ndarray, width:
     return shingles[np.argsort(rarest, kind="stable")]
 
 
+def _odd_cells(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell of the hash range, set where a set has an odd number of n-grams; as 64-bit values."""
+    counts = np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=1 << CELL_BITS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _prefixes(width: int, percent: int, frequency):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -104,8 +110,7 @@ def _prefixes(width: int, percent: int, frequency):
                     continue
                 seen.add(c)
                 n = len(s) - -(-percent * len(s) // 100) + 1
-                cells = np.bincount((s >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=1 << CELL_BITS)
-                rows.append((c, len(s), np.minimum(cells, 32767).astype(np.int16),
+                rows.append((c, len(s), _odd_cells(s),
                              _in_order(s, first, words, width, frequency.value)[:n].view(np.int64)))
             yield pd.DataFrame(rows, columns=["class", "size", "cells", "grams"])
     return run
@@ -142,8 +147,7 @@ def _possible(percent: int):
     need = F.ceil(F.lit(percent) * (F.col("size") + F.col("size2")) / F.lit(100 + percent))
     left = F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     longest = F.least(F.col("place"), F.col("place2"))
-    apart = F.aggregate(F.zip_with("cells", "cells2", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
-                        F.lit(0), lambda s, x: s + x)
+    apart = sum(F.bit_count(F.col("cells")[i].bitwiseXOR(F.col("cells2")[i])) for i in range((1 << CELL_BITS) // 64))
     return ((F.least("size", "size2") >= need) & (left + longest >= need)
             & (apart <= F.col("size") + F.col("size2") - 2 * need))
 
@@ -197,7 +201,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
 
     prefixes = materialize(texts.mapInPandas(
         _prefixes(width, percent, frequency),
-        "class long, size int, cells array<short>, grams array<long>"), "prefixes")
+        "class long, size int, cells array<long>, grams array<long>"), "prefixes")
     placed = prefixes.select("class", F.posexplode("grams").alias("place", "gram"))
     shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     heads = prefixes.drop("grams").dropDuplicates(["class"]).join(classes.where("node is not null"), "class")

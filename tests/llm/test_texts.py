@@ -62,6 +62,15 @@ def test_ngram_groups_equal_brute_force(spark, texts, crowd, monkeypatch):
     assert len(got) == len(known)
 
 
+def test_odd_cells_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        pool = rng.integers(0, 1 << 64, size=2 * size, dtype=np.uint64)
+        x, y = (np.unique(rng.choice(pool, size)) for _ in range(2))
+        differing = np.bitwise_count(ngram_join._odd_cells(x) ^ ngram_join._odd_cells(y)).sum()
+        assert differing <= len(np.setxor1d(x, y))
+
+
 def test_benchmark_spans_equal_brute_force(spark, texts):
     long = " ".join(f"w{i}" for i in range(30))
     bench = [(1, long), (2, "One two"), (3, None), (4, "..."), (None, long), (5, "zz " * 12)]
