@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from phraselab.llm.components import connected_components, materialize_small
 from phraselab.llm.words import id_and_text, mix, shingle_set, split_words, with_null_ids
@@ -142,14 +142,22 @@ def _verify(percent: int):
     return run
 
 
-def _possible(percent: int):
-    """Length, position and suffix bounds of two postings of an n-gram."""
-    need = F.ceil(F.lit(percent) * (F.col("size") + F.col("size2")) / F.lit(100 + percent))
+def _need(percent: int) -> Column:
+    """The n-grams that two sets must share to be similar."""
+    return F.ceil(F.lit(percent) * (F.col("size") + F.col("size2")) / F.lit(100 + percent))
+
+
+def _placed_well(percent: int) -> Column:
+    """Length and position bounds of two postings of an n-gram."""
     left = F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
     longest = F.least(F.col("place"), F.col("place2"))
+    return (F.least("size", "size2") >= _need(percent)) & (left + longest >= _need(percent))
+
+
+def _few_apart(percent: int) -> Column:
+    """Suffix bound of two sets."""
     apart = sum(F.bit_count(F.col("cells")[i].bitwiseXOR(F.col("cells2")[i])) for i in range((1 << CELL_BITS) // 64))
-    return ((F.least("size", "size2") >= need) & (left + longest >= need)
-            & (apart <= F.col("size") + F.col("size2") - 2 * need))
+    return apart <= F.col("size") + F.col("size2") - 2 * _need(percent)
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -204,10 +212,12 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         "class long, size int, cells array<long>, grams array<long>"), "prefixes")
     placed = prefixes.select("class", F.posexplode("grams").alias("place", "gram"))
     shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    heads = prefixes.drop("grams").dropDuplicates(["class"]).join(classes.where("node is not null"), "class")
+    heads = materialize(prefixes.drop("grams").dropDuplicates(["class"])
+                        .join(classes.where("node is not null"), "class"), "heads")
+    cells = heads.select("node", "cells")
     postings = materialize(
         placed.join(shared, "gram").dropDuplicates(["gram", "class"])
-        .join(heads, "class").select("gram", "n", "node", "size", "place", "cells"), "postings")
+        .join(heads.drop("cells"), "class").select("gram", "n", "node", "size", "place"), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
         n = pairs.count()
@@ -220,35 +230,40 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         return materialize_small(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
                                  .mapInPandas(_verify(percent), "a long, b long"), "links", n)
 
-    def candidates(held: DataFrame, leaders: int | None) -> DataFrame:
+    def few(held: DataFrame) -> DataFrame:
+        """All pairs of n-grams with few documents; the cells are looked up once per pair."""
+        other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place")))
+        met = (held.join(other, "gram").where((F.col("node") < F.col("node2")) & _placed_well(percent))
+               .select("node", "node2", "size", "size2").distinct())
+        return _pairs(met.join(cells, "node").join(cells.toDF("node2", "cells2"), "node2").where(_few_apart(percent)))
+
+    def crowded(held: DataFrame, leaders: int | None) -> DataFrame:
         """Pairs of postings in different components, or each document with leaders of its n-grams."""
+        held = held.join(cells, "node")
         other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "cells", "component")))
+        possible = (F.col("component") != F.col("component2")) & _placed_well(percent) & _few_apart(percent)
         if leaders is None:
-            met = held.join(other, "gram").where("node < node2")
-        else:
-            first = F.min(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2", "size2", "place2", "cells2", "component2"))
-            met = held.join(other.groupBy("gram").agg(first.alias("l")).select("gram", "l.*"), "gram")
-        met = met.where("component <> component2")
-        if leaders is not None:
-            chosen = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
-            met = (met.where(_possible(percent)).groupBy("node").agg(F.slice(chosen, 1, LEADERS).alias("l"))
-                   .select("node", F.explode("l.node2").alias("node2")))
-            return _pairs(met)
-        return _pairs(met.where(_possible(percent)))
-
-    alone = postings.withColumn("component", F.col("node"))
+            return _pairs(held.join(other, "gram").where((F.col("node") < F.col("node2")) & possible))
+        first = F.min(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2", "size2", "place2", "cells2", "component2"))
+        met = held.join(other.groupBy("gram").agg(first.alias("l")).select("gram", "l.*"), "gram").where(possible)
+        chosen = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
+        return _pairs(met.groupBy("node").agg(F.slice(chosen, 1, LEADERS).alias("l"))
+                      .select("node", F.explode("l.node2").alias("node2")))
+
     rows = postings.count()
-    tried = materialize_small(candidates(alone.where(F.col("n") <= CROWD), None)
-                        .unionByName(candidates(alone.where(F.col("n") > CROWD), 0)).distinct(), "pairs", rows)
+    crowds = postings.where(F.col("n") > CROWD)
+    tried = materialize_small(few(postings.where(F.col("n") <= CROWD))
+                              .unionByName(crowded(crowds.withColumn("component", F.col("node")), 0)).distinct(),
+                              "pairs", rows)
     links, before = verified(tried), None
     for turn in range(1, LEADER_ROUNDS + 1):
-        held = materialize_small(_with_component(postings.where(F.col("n") > CROWD), links), "open", rows)
+        held = materialize_small(_with_component(crowds, links), "open", rows)
         pairs, rows = _open_pairs(held)
         if not pairs:
             break
         last = turn == LEADER_ROUNDS or pairs <= 4 * rows or (before is not None and pairs > before // 2)
         before = pairs
-        found = materialize_small(candidates(held, None if last else turn)
+        found = materialize_small(crowded(held, None if last else turn)
                                   .join(tried, ["a", "b"], "left_anti"), "pairs", pairs if last else rows)
         tried = tried.unionByName(found)
         links = links.unionByName(verified(found))
