@@ -13,6 +13,7 @@ import sys
 
 from phraselab.plans import (analysis, batch, documents, exports, incremental, judged, splits,
                              streams)
+from phraselab.plans.count_files import score_count_files
 from phraselab.session import builder
 
 JOBS = {
@@ -60,10 +61,17 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data", help="folder holding the job's Parquet tables")
     p.add_argument("--out", help="folder to write the result to (Parquet); must not exist")
     p.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    p.add_argument("--words", nargs="*", default=[], help="word-count files, for score_count_files")
+    p.add_argument("--phrases", nargs="*", default=[], help="phrase-count files, for score_count_files")
     p.add_argument("--list", action="store_true", help="list the jobs")
     args = p.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, "score_count_files"])))
+        return 0
+    if args.job == "score_count_files":
+        if not args.out or not (args.words or args.phrases):
+            p.error("score_count_files takes --words, --phrases and --out")
+        score_count_files(builder().getOrCreate(), args.words, args.phrases, args.out)
         return 0
     if args.job not in JOBS or not args.data or not (args.out or args.show):
         p.error("give a known job, --data and either --out or --show")
