@@ -33,7 +33,8 @@ DELTA_SCHEMA = ("delta_id bigint, ngram string, year int, delta bigint, producer
 COUNT_SCHEMA = "ngram string, n int, fg bigint, bg bigint"
 INGEST_SCHEMA = ("producer string, window_start timestamp, window_end timestamp, "
                  "deltas bigint, total bigint")
-WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, ngram string, total bigint"
+WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, ngram string, "
+                 "messages bigint, total bigint")
 
 
 def read_deltas(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -186,19 +187,21 @@ def hourly_ingest(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataF
 
 def watermarked_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
                        lateness: str = "2 hours") -> DataFrame:
-    """Hourly increment totals per key, emitted once each window is final.
+    """Hourly number and total of the increments of every word, written once each window is final.
 
-    A message more than ``lateness`` behind the latest event time seen is dropped; a
-    window is written once the watermark passes its end, and never changes afterwards.
-    Copies are dropped within the same lateness horizon, so the state stays bounded.
+    A window is final once an event ``lateness`` past its end was seen; until then its messages
+    count, however late, and afterwards they are dropped. Copies of a message lie in the same
+    window, so the state holds only the ids of windows that are still open.
     """
-    w = F.window("event_time", "1 hour")
-    valid = keyed_deltas(stream.withWatermark("event_time", lateness)
-                         .dropDuplicatesWithinWatermark(["delta_id"]))
-    agg = (valid.groupBy(w.alias("w"), F.col("key").alias("ngram"))
-           .agg(F.sum("delta").alias("total"))
+    once = (with_tokens(stream.withWatermark("event_time", lateness)
+                        .withColumn("w", F.window("event_time", "1 hour"))
+                        .dropDuplicates(["w", "delta_id"])))
+    # Words are picked after the copies are dropped: every row moves the watermark, phrases too.
+    agg = (once.where(F.col("n_tokens") == 1)
+           .groupBy("w", F.col("key").alias("ngram"))
+           .agg(F.count(F.lit(1)).alias("messages"), F.sum("delta").alias("total"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "ngram", "total"))
+                   "ngram", "messages", "total"))
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out_dir}/_checkpoint/windows")
               .option("path", f"{out_dir}/windows"))
