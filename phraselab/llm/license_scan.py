@@ -1,80 +1,194 @@
 """Finds license notices in documents.
 
-Winnowed fingerprints of the notice templates form an inverted index. Shared fingerprints pick
-candidate places; a banded alignment of the template with the words around such a place then
-tells how much of the template is there and where, so changed, missing or added words do not
-hide a notice.
+Fingerprints of the notice templates form an inverted index. Shared fingerprints pick candidate
+places; an alignment of the template with the words around such a place then tells how much of
+the template is there and where, so changed, missing or added words do not hide a notice. Related
+licenses share most of their words, so the words that tell them apart must be there unchanged.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from phraselab.llm.winnowing import PassageIndex, batches_of
+from phraselab.llm.winnowing import PassageIndex, batches_of, words_of
 from phraselab.llm.words import id_and_text, with_null_ids
 
-# Notices by which texts name their license, with the license's SPDX identifier.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+_MIT = ("Permission is hereby granted, {free of charge, to any person obtaining a copy} of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided ")
+_BSD_NAME = ("Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote "
+             "products derived from this software} without specific prior written permission.")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee is hereby "
+        "granted")
+
+# Whole notices. The words in braces tell the license from its relatives.
+NOTICES = [
+    ("MIT", _MIT + ", subject to the following conditions: The above copyright notice and {this permission notice shall be "
+                   "included} in all copies or substantial portions of the Software."),
+    ("MIT-0", _MIT.replace("furnished to", "{furnished to") + ". THE SOFTWARE IS PROVIDED} \"AS IS\""),
+    ("BSD-2-Clause", _BSD + "{with the distribution. THIS SOFTWARE IS PROVIDED}"),
+    ("BSD-3-Clause", _BSD + "with the distribution. 3. " + _BSD_NAME),
+    ("BSD-4-Clause", _BSD + "with the distribution. 3. All {advertising materials mentioning features} or use of this software "
+                            "must display the following acknowledgement: This product includes software developed by the "
+                            "organization. 4. " + _BSD_NAME),
+    ("ISC", _ISC + "}, provided that the above copyright notice and {this permission notice appear} in all copies."),
+    ("0BSD", _ISC + ". THE SOFTWARE IS PROVIDED} \"AS IS\""),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to {any person or organization obtaining a copy} of the software "
+                "and accompanying documentation covered by this license"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions: 1. The {origin of this software must "
+             "not be misrepresented}"),
+    ("Unlicense", "This is {free and unencumbered software} released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has {waived all copyright and related or neighboring rights} to "
+                "this work."),
+    *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the {{Mozilla Public License}}, v. {{{v}}}.")
+      for v in ("1.1", "2.0")),
+    ("MPL-1.1", "The contents of this file are subject to the {Mozilla Public License} Version {1.1}"),
+]
+
+# Names that follow "licensed under" and the like.
+NAMES = [
+    ("MIT", "the {MIT} License"), ("ISC", "the {ISC} License"), ("Unlicense", "the {Unlicense}"), ("Zlib", "the {zlib} License"),
+    ("MIT-0", "the {MIT No Attribution} License"), ("BSL-1.0", "the {Boost Software License}, Version 1.0"),
+    ("CC0-1.0", "{CC0 1.0} Universal"), ("CC0-1.0", "the Creative Commons {CC0 1.0} Universal License"),
+    ("CC0-1.0", "the Creative Commons {Zero v1.0} Universal License"), ("0BSD", "the {Zero Clause BSD} License"),
+    *((f"BSD-{n}-Clause", f"the {name} License") for n, word, alias in (
+        (2, "two", "Simplified"), (3, "three", "New"), (3, "three", "Modified"), (3, "three", "Revised"), (4, "four", "Original"))
+      for name in (f"{{BSD {n} Clause}}", f"{{{n} Clause BSD}}", f"{{{word} Clause BSD}}", f"{{{alias} BSD}}")),
+    *((f"{short}-{v}", f"the {{{name}}} License{middle} {{{v}}}") for short, name, versions in (
+        ("Apache", "Apache", ("1.0", "1.1", "2.0")), ("MPL", "Mozilla Public", ("1.0", "1.1", "2.0")),
+        ("EPL", "Eclipse Public", ("1.0", "2.0"))) for v in versions for middle in (", Version", "", " v.")),
 ]
+_GNU = [("GPL", "", "1"), ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", "2"),
+        ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]
+for _short, _kind, _v in _GNU:
+    _id, _name = f"{_short}-{_v if '.' in _v else _v + '.0'}", f"GNU {_kind}General Public License"
+    NOTICES.append((_id, "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                         f"{{{_name}}} as published by the Free Software Foundation, either {{version {_v}}} of the License, or "
+                         "(at your option) any later version."))
+    NAMES += [(_id, f"the {{{_name}}}, {{version {_v}}}"), (_id, f"the {{{_name}}} {{v{_v}}}"),
+              (_id, f"{{version {_v}}} of the {{{_name}}}"), (_id, f"the {{GNU {_short}}} {{version {_v}}}"),
+              (_id, f"the {{{_short} version {_v}}}"), (_id, f"the {{{_short} v{_v}}}"), (_id, f"the {{{_short}v{_v}}}")]
+for _terms in ("", "-NonCommercial", "-ShareAlike", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"):
+    for _v, _scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        _id = "CC-BY" + re.sub("[a-z]", "", _terms.replace("Commercial", "C")) + f"-{_v}"
+        _said = _terms if _v == "4.0" else _terms.replace("Derivatives", "Derivs")
+        NAMES.append((_id, f"a Creative Commons {{Attribution{_said} {_v}}} {_scope} License"))
+        NAMES.append((_id, f"{{{_id}}}"))
+NAMES += [(i, f"{{{i}}}") for i in dict.fromkeys(i for i, _ in NAMES) if not i.startswith("CC-")]
+
+# Notices by which texts name their license, with the license's SPDX identifier.
+TEMPLATES = [*NOTICES, *((i, f"{verb} under {name}") for verb in (
+    "Licensed", "Released", "Distributed", "This work is licensed") for i, name in NAMES),
+    *((i, f"SPDX-License-Identifier: {{{i}}}") for i in dict.fromkeys(i for i, _ in NAMES))]
 MATCH = "license string, template int, coverage double, start long, end long"
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Most template words found in order near one diagonal: (matched, start, end in words).
+def _as_text(ids: np.ndarray) -> str:
+    """Word ids as a string with a character per word, which is quick to search."""
+    return ids.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+@cache
+def _places(template: str) -> dict[str, int]:
+    """The places of each word in the template, as bits."""
+    out: dict[str, int] = {}
+    for i, w in enumerate(template):
+        out[w] = out.get(w, 0) | 1 << i
+    return out
+
+
+def _in_order(template: str, words: str) -> tuple[int, int]:
+    """Most template words found in order, and how many of the first words that takes."""
+    places, most, taken = _places(template), 0, 0
+    free = full = (1 << len(template)) - 1  # bit-parallel longest common subsequence: one zero per word found
+    for i, w in enumerate(words, 1):
+        if hit := free & places.get(w, 0):
+            free = ((free + hit) | (free - hit)) & full
+            if (found := len(template) - free.bit_count()) > most:
+                most, taken = found, i
+    return most, taken
+
 
-    Template word i may match words i + shift - band to i + shift + band. Gaps are free; of
-    equally good alignments the one that starts latest is taken, then the one that ends first.
+def align(template: str, words: str) -> tuple[int, int, int]:
+    """Most template words found in order: (matched, start, end in words).
+
+    Gaps are free; of equally good alignments one that ends first is taken, then the one that
+    starts latest.
+    """
+    matched, end = _in_order(template, words)
+    return matched, end - _in_order(template[::-1], words[:end][::-1])[1], end
+
+
+def _find_all(keys: list[str], words: str) -> list[int] | None:
+    """Places of the words of all ``keys``, which must follow each other; None if one is missing."""
+    out, at = [], 0
+    for key in keys:
+        at = words.find(key, at)
+        if at < 0:
+            return None
+        out += range(at, at + len(key))
+        at += len(key)
+    return out
+
+
+def _notices(words: str, hits: set[tuple[int, int]], own: list[str], keys: list[list[str]], band: int,
+             least: float) -> list[tuple[int, float, int, int]]:
+    """Notices in a document: (template, coverage, start, end).
+
+    ``hits`` has templates and where they would start. Where several templates claim the same
+    telling words, the one with the most words matched beyond those missing stays.
     """
-    best = {0: (0, 0, 0)}  # by next free word: matched, minus start kept as start, end
-    offsets = range(-band, band + 1)
-    for i, w in enumerate(template.tolist()):
-        for j in (i + shift + o for o in reversed(offsets)):
-            if 0 <= j < len(words) and words[j] == w:
-                matched, start, _ = max((v for k, v in best.items() if k <= j), key=lambda v: (v[0], v[1]))
-                now = (matched + 1, start if matched else j, j + 1)
-                if j + 1 not in best or now[:2] > best[j + 1][:2]:
-                    best[j + 1] = now
-    return max(best.values(), key=lambda v: (v[0], v[1], -v[2]))
-
-
-def _scan(index, names: list[str], band: int, least: float):
+    found = []
+    for item, at in hits:
+        size = len(own[item])
+        slack = max(band, size // 4)  # long notices have names and numbers put in
+        low = max(0, at - slack)
+        near = words[low:at + size + slack]
+        if _find_all(keys[item], near) is None:
+            continue
+        matched, start, end = align(own[item], near)
+        told = _find_all(keys[item], near[start:end])
+        if matched >= least * size and told is not None:
+            start, end = low + start, low + end
+            found.append((size - 2 * matched, -matched / size, item, start, end, [start + t for t in told] or range(start, end)))
+    out, taken = [], set()
+    for _, coverage, item, start, end, told in sorted(found, key=lambda f: f[:5]):
+        if taken.isdisjoint(told):
+            taken.update(told)
+            out.append((item, -coverage, start, end))
+    return sorted(out)
+
+
+def _scan(index, names: list[str], marked: list[list[str]], band: int, least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = index.value
+        own = [_as_text(t) for t in found.texts]
+        keys = [[_as_text(found.ids(words_of(k))) for k in m] for m in marked]
         for batch in batches:
             ids, out = batch["doc_id"].tolist(), []
             for first, texts in batches_of(batch["text"]):
                 starts = np.concatenate([[0], np.cumsum([len(w) + 1 for w in texts])])
                 words = found.ids([w for t in texts for w in (*t, b"")])
-                matches: dict[tuple[int, int], list[tuple]] = {}
+                hits: dict[int, set[tuple[int, int]]] = {}
                 for q, item, p in found.candidates(words):
                     d = int(np.searchsorted(starts, q, side="right")) - 1
-                    spans = matches.setdefault((d, item), [])
-                    if any(s <= q < e for _, s, e in spans):
-                        continue
-                    own = found.texts[item]
-                    low, high = max(int(starts[d]), q - p - band), min(int(starts[d + 1]) - 1, q - p + len(own) + band)
-                    matched, start, end = align(own, words[low:high], q - p - low, band)
-                    if matched >= least * len(own):
-                        spans.append((matched / len(own), low + start, low + end))
-                for (d, item), spans in sorted(matches.items()):
-                    out += [(ids[first + d], names[item], item, c, s - int(starts[d]), e - int(starts[d]))
-                            for c, s, e in spans]
+                    hits.setdefault(d, set()).add((item, q - p - int(starts[d])))
+                for d, places in sorted(hits.items()):
+                    text = _as_text(words[starts[d]:starts[d + 1] - 1])
+                    out += [(ids[first + d], names[item], item, c, s, e)
+                            for item, c, s, e in _notices(text, places, own, keys, band, least)]
             yield pd.DataFrame(out, columns=["doc_id", "license", "template", "coverage", "start", "end"])
     return run
 
@@ -87,8 +201,13 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``doc_id, license, template`` (its place in ``templates``), ``coverage`` (share of the
     template's words matched, in order) and the word range ``start`` to ``end``. Documents
     without a notice, null and empty texts have no row. ``templates`` is part of the program, a
-    list of notices, not a table; a notice must keep four consecutive words to be a candidate.
+    list of notices, not a table; a notice must keep three consecutive words to be a candidate.
+
+    Words in braces tell a template's license from others and must all be there, each group
+    without a gap. Words that tell one license tell no other: of the templates that claim them only
+    the best match has a row. An opening that several licenses share is no notice of any of them.
     """
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex([t for _, t in templates], 3, 2))
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex([t for _, t in templates], 3, 1))
+    marked = [re.findall(r"{([^{}]*)}", t) for _, t in templates]
     return with_null_ids(id_and_text(docs).where("text is not null")
-            .mapInPandas(_scan(index, [n for n, _ in templates], band, min_coverage), f"doc_id long, {MATCH}"))
+            .mapInPandas(_scan(index, [n for n, _ in templates], marked, band, min_coverage), f"doc_id long, {MATCH}"))

@@ -95,6 +95,32 @@ def test_licenses_survive_small_changes(spark):
     assert got == {(1, "MIT", 2, 7), (2, "Apache-2.0", 0, 9)}
 
 
+def test_licenses_are_told_from_their_relatives(spark):
+    short = {
+        "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                    "General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+        "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies."}
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n * Redistributions of source code must retain the above copyright notice, this list of "
+           "conditions and the following disclaimer.\n * Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+           "with the distribution.\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE AUTHORS"
+    name = " * Neither the name of Foo Bar Ltd nor the names of its contributors may be used to endorse or promote products " \
+           "derived from this software without specific prior written permission.\n"
+    want = [*short.items(), ("BSD-2-Clause", bsd + end), ("BSD-3-Clause", bsd + name + end)]
+    both = "Licensed under the MIT License or the Apache License, Version 2.0"
+    docs = [*((i, f"some text. {t}\nmore text") for i, (_, t) in enumerate(want)), (100, both), (101, "Licensed under the")]
+    got = sorted((r.doc_id, r.license) for r in license_scan.find_licenses(frame(spark, docs)).collect())
+    assert got == [*((i, n) for i, (n, _) in enumerate(want)), (100, "Apache-2.0"), (100, "MIT")]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "erk", "ung", "ött"]}
