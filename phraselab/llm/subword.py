@@ -2,8 +2,8 @@
 
 A corpus has far fewer different words than words, so each is encoded once, relationally: all its
 substrings up to the longest piece are joined to the piece table, the hits are grouped by word into
-a lattice, and one fold over the lattice chooses the segmentation. The documents then only look
-their words up.
+a lattice, and one fold over the lattice chooses the segmentation. Long words, such as rules of dashes,
+have too many places for that and are encoded one by one. The documents then only look their words up.
 
 Words are the runs between places that no piece spans, which includes every space, so encoding
 them one by one gives the same pieces as encoding the text whole.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from phraselab.llm.words import id_and_text, mix, with_null_ids
 from phraselab.session import materialize
 
 SPACE = "▁"  # how the format writes a space
-MAX_WORD = 60  # a lattice's places are the bits of one number
+MAX_WORD = 60  # longest word with a lattice, whose places are the bits of one number
 MAX_TABLE = 1 << 22
 ABSENT = np.int32(np.iinfo(np.int32).min)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -88,9 +89,8 @@ class WordCutter:
         begins[heads] = True
         starts = np.flatnonzero(begins)
         place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
-        if place.max() >= MAX_WORD:
-            begins |= place % MAX_WORD == 0
-            starts, place = np.flatnonzero(begins), place % MAX_WORD
+        if place.max() >= len(self.powers):
+            self.powers = np.cumprod(np.full(2 * place.max(), _ODD, dtype=np.uint64))
         hashes = mix(np.add.reduceat(mix(codes.astype(np.uint64) + np.uint64(1)) * self.powers[place], starts))
         return codes, starts, hashes, np.diff(np.searchsorted(starts, heads), append=len(starts))
 
@@ -190,13 +190,81 @@ def _viterbi_fold(edges: Column, size: Column) -> Column:
     return F.transform(F.array(best), back)[0]
 
 
+def _merge(word: str, rank: dict[str, int], score: list[float]) -> list[int]:
+    """Where pieces start after all byte-pair merges: best score first, then from the left."""
+    size = len(word)
+    ends, before = [*range(1, size + 1)], [*range(-1, size)]  # of the piece that starts at a place
+    queue: list[tuple[float, int, int, int]] = []
+
+    def offer(start: int) -> None:
+        middle = ends[start]
+        if middle < size and (r := rank.get(word[start:ends[middle]])) is not None:
+            heappush(queue, (-score[r], start, middle, ends[middle]))
+
+    for i in range(size - 1):
+        offer(i)
+    while queue:
+        _, start, middle, end = heappop(queue)
+        if ends[start] == middle and ends[middle] == end:
+            ends[start], ends[middle], before[end] = end, 0, start
+            offer(start)
+            if start:
+                offer(before[start])
+    return [i for i, end in enumerate(ends) if end]
+
+
+def _best_sum(word: str, rank: dict[str, int], score: list[float], longest: int, worst: float) -> list[int]:
+    """Where pieces start in the segmentation with the largest sum, ties to the piece that starts first."""
+    sums, back = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        best, at = float("-inf"), end - 1
+        for start in range(max(0, end - longest), end):
+            r = rank.get(word[start:end])
+            if r is not None or start == end - 1:
+                total = sums[start] + (worst if r is None else score[r])
+                if total > best:
+                    best, at = total, start
+        sums.append(best)
+        back.append(at)
+    starts, at = [], len(word)
+    while at:
+        at = back[at]
+        starts.append(at)
+    return starts[::-1]
+
+
+def _encode_long(pieces):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, ranked = pieces.value, pieces.value.ranked()
+        rank, score = {model.text[i]: r for r, i in enumerate(ranked)}, [float(model.score[i]) for i in ranked]
+        longest, worst = max(map(len, rank), default=1), min(score, default=0.0) - 10
+
+        def ranks(word: str) -> list[int]:
+            starts = _merge(word, rank, score) if model.merges else _best_sum(word, rank, score, longest, worst)
+            found = (word[a:b] for a, b in zip(starts, [*starts[1:], len(word)]))
+            return [rank[p] if p in rank else len(ranked) + ord(p) for p in found]
+        for batch in batches:
+            yield pd.DataFrame({"hash": batch["hash"], "ranks": [ranks(w) for w in batch["word"]]})
+    return run
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """Turns a table of ``hash, word`` into ``hash, ranks``: the word's pieces.
 
-    Words have 1 to ``MAX_WORD`` characters, with spaces written as in the pieces, and distinct
-    hashes. A piece's rank is its place in :meth:`Pieces.ranked`; a character without a piece has
-    the number of pieces plus its code point. An edge of the lattice is one number made of rank,
-    start and end, so that edges sort by rank.
+    Words have at least one character, with spaces written as in the pieces, and distinct hashes. A
+    piece's rank is its place in :meth:`Pieces.ranked`; a character without a piece has the number of
+    pieces plus its code point. Words of up to ``MAX_WORD`` characters go through the lattice.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(pieces)
+    long = words.where(F.length("word") > MAX_WORD).select("hash", "word").repartition("hash")
+    return (_encode_short(words.where(F.length("word") <= MAX_WORD), pieces)
+            .unionByName(long.mapInPandas(_encode_long(shared), "hash long, ranks array<int>")))
+
+
+def _encode_short(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """:func:`encode_words` by lattices.
+
+    An edge of the lattice is one number made of rank, start and end, so that edges sort by rank.
     """
     ranked = pieces.ranked()
     rows = [(pieces.text[i], r, float(pieces.score[i])) for r, i in enumerate(ranked)]
@@ -304,15 +372,14 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
     """``doc_id, text, token_ids`` for every document; other columns are ignored.
 
     Byte-pair models give the ids that the format's own library gives, for models that leave texts
-    as they are and put a space in front; only a word of over ``MAX_WORD`` characters is cut there.
-    Characters without a piece become their bytes. Null and empty texts have no ids.
+    as they are and put a space in front. Characters without a piece become their bytes. Null and empty texts have no ids.
 
     With ``decode`` there is a column ``decoded``: the text that the ids stand for. It equals the
     text, except that the format reads its own sign for a space, U+2581, as a space. A null text
     comes back empty.
 
-    The words' ids are broadcast, the most frequent ones first, up to ``max_table`` words. Rarer words
-    are joined in by hash and put in their places.
+    The words' ids are broadcast, the most frequent ones first, up to ``max_table`` words; a long one
+    counts once for every ``MAX_WORD`` characters. Rarer words are joined in by hash and put in their places.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pieces)
@@ -321,10 +388,11 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
                         .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "words")
     encoded = materialize(encode_words(words, pieces), "word-pieces")
     common, least = encoded, 0
-    if words.count() > max_table:
+    room = F.sum(F.ceil(F.length("word") / MAX_WORD)).alias("room")
+    if (words.agg(room).first()["room"] or 0) > max_table:
         held = 0
-        for row in words.groupBy("n").count().orderBy(F.col("n").desc()).toLocalIterator():
-            held += row["count"]
+        for row in words.groupBy("n").agg(room).orderBy(F.col("n").desc()).toLocalIterator():
+            held += row["room"]
             if held > max_table:
                 least = row["n"] + 1
                 break

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import os
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -191,13 +192,13 @@ def test_encoding_equals_the_formats_library(spark, texts, max_table):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, pieces = SentencePieceProcessor(model_file=path), subword.Pieces.load(path)
-    rows = [x for x in texts if x[0] != 68] + [(500, "  two  spaces\r\n\ttab, it's 1,000.00 (e.g.) -- ==== 漢字")]
+    rows = [*texts, (500, "  two  spaces\r\n\ttab, it's 1,000.00 (e.g.) -- ==== 漢字")]
+    rows += [(1000 * i + n, f"x {c * n}\ny") for i, c in enumerate("-=# *_.", start=1) for n in (7, 31, 58, 61, 79, 80, 133)]
     got = subword.encode_documents(frame(spark, rows), pieces, decode=True, max_table=max_table).collect()
     assert len(got) == len(rows)
     for r in got:
         assert r.decoded == (r.text or "")
-        if len(r.text or "") != 3000:
-            assert r.token_ids == library.encode(r.text or "")
+        assert r.token_ids == library.encode(r.text or "")
 
 
 def test_unigram_segmentation_has_the_best_score(spark):
@@ -205,10 +206,11 @@ def test_unigram_segmentation_has_the_best_score(spark):
     pieces = subword.Pieces([None] * 256 + text, [0.0] * 256 + score, 0, merges=False)
     value = dict(zip(text, score))
 
+    @cache
     def best(word):
         return max((value[word[:i]] + (best(word[i:]) if i < len(word) else 0)
                     for i in range(1, len(word) + 1) if word[:i] in value), default=float("-inf"))
-    words = ["▁ab", "aabab", "▁baab", "b"]
+    words = ["▁ab", "aabab", "▁baab", "b", "▁" + "aabab" * 13]
     got = subword.encode_words(spark.createDataFrame(list(enumerate(words)), "hash long, word string"), pieces).collect()
     ranked = pieces.ranked()
     for r in got:
