@@ -1,6 +1,6 @@
 """Turns raw documents into token ids for training, in five stages.
 
-Each stage takes the documents that the one before kept. ``run`` writes every stage's result to the
+Each stage takes the documents that the one before kept, with a column that numbers their rows. ``run`` writes every stage's result to the
 shared folder named by ``spark.checkpoint.dir`` and reads it again, so a lost executor costs part of a stage.
 """
 
@@ -16,43 +16,57 @@ from phraselab.sources.tables import read_table
 
 MIN_QUALITY = 0.3
 MAX_BROADCAST = 1 << 20
+ROW = "_row"
 
 
-def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``rejected``; those without an id stay.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number per row, by which stages decide; ids may be null or repeated."""
+    if ROW in docs.columns:
+        return docs
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
-    Up to ``MAX_BROADCAST`` ids are broadcast, so that the texts need no shuffle.
-    """
-    ids = materialize(rejected.select("doc_id").distinct(), "rejected")
-    if ids.count() <= MAX_BROADCAST:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row numbers as ids."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _few(rows: DataFrame, name: str) -> DataFrame:
+    """Stores rows; up to ``MAX_BROADCAST`` are broadcast, so that the texts joined to them need no shuffle."""
+    rows = materialize(rows, name)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST else rows
+
+
+def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row numbers are not among the ids of ``rejected``."""
+    return docs.join(_few(rejected.select(F.col("doc_id").alias(ROW)), "rejected"), ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose lines look bad; learns from the labels table."""
+    docs = _numbered(docs)
     model = line_quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return _kept(docs, line_quality.score_quality(docs, model).where(F.col("score") < MIN_QUALITY))
+    return _kept(docs, line_quality.score_quality(_by_row(docs), model).where(F.col("score") < MIN_QUALITY))
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter, which are in no language."""
-    found = language_id.identify_language(docs, language_id.learn_prototypes(docs)).where("doc_id is not null")
+    docs = _numbered(docs)
+    found = language_id.identify_language(_by_row(docs), language_id.learn_prototypes(docs))
     return _kept(docs, found.where("lang_pred = 'und'"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group with a similarity of 0.8 or more in five-word shingles."""
-    groups = ngram_join.ngram_jaccard_components(docs, width=5, percent=80)
-    kept = _kept(docs, groups.where("component_id <> doc_id"))
-    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _kept(kept, repeated).unionByName(once.select(kept.columns))
+    """Keeps the first row of each group with a similarity of 0.8 or more in five-word shingles."""
+    docs = _numbered(docs)
+    groups = ngram_join.ngram_jaccard_components(_by_row(docs), width=5, percent=80)
+    return _kept(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that share ten or more consecutive words with a benchmark text."""
-    found = decontaminate.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"), 10)
+    docs = _numbered(docs)
+    found = decontaminate.benchmark_overlap(_by_row(docs), read_table(spark, data_dir, "benchmark"), 10)
     return _kept(docs, found.where("exists(spans, s -> s.end - s.start >= 10)"))
 
 
