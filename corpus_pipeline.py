@@ -15,6 +15,7 @@ from phraselab.session import materialize
 from phraselab.sources.tables import read_table
 
 MIN_QUALITY = 0.3
+MIN_ITEM = 5
 MAX_BROADCAST = 1 << 20
 ROW = "_row"
 
@@ -64,10 +65,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that share ten or more consecutive words with a benchmark text."""
+    """Drops documents that share ten or more consecutive words with a benchmark text or hold a shorter one whole.
+
+    Benchmark texts of fewer than ``MIN_ITEM`` words are left out: ordinary documents hold them by chance.
+    """
     docs = _numbered(docs)
-    found = decontaminate.benchmark_overlap(_by_row(docs), read_table(spark, data_dir, "benchmark"), 10)
-    return _kept(docs, found.where("exists(spans, s -> s.end - s.start >= 10)"))
+    words = F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"), F.lit(0))
+    items = read_table(spark, data_dir, "benchmark").where(F.size(words) >= MIN_ITEM)
+    return _kept(docs, decontaminate.benchmark_overlap(_by_row(docs), items, 10).where(F.size("spans") > 0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

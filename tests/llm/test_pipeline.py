@@ -30,3 +30,9 @@ def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, folder):
     leaks = [(None, f"x {PASSAGE}", "en"), (7, f"y {PASSAGE}", "en")]
     assert kept(pipeline.drop_benchmark_passages, spark, rows + leaks, folder) == plain
     assert kept(pipeline.keep_known_language, spark, rows + [(None, "12 !?", None), (7, "34", None)], folder) == plain
+
+
+def test_documents_with_a_whole_short_benchmark_text_are_dropped(spark, folder):
+    clean = ["just the sea, the sea, the sea", "which of these nine words ends the short"]
+    leak = "Q: Which of these nine words ends the short question? A: none"
+    assert kept(pipeline.drop_benchmark_passages, spark, [(i, t, "en") for i, t in enumerate([*clean, leak])], folder) == clean
