@@ -36,8 +36,10 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``tree_id, message_id, parent_id``; message ids are unique within a tree.
     ``above`` counts the steps up from the leaf. A message whose parent is null or missing is a
-    root. Messages that answer each other in a circle have no root and no path.
+    root. Messages that answer each other in a circle have no root and no path. Messages with a null
+    ``tree_id`` form one tree.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match a null inside a struct
     nodes = messages.select("tree_id", "message_id")
     parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     up = (messages.select("tree_id", "message_id", "parent_id").join(parents, ["tree_id", "parent_id"])
@@ -55,7 +57,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         step *= 2
     rooted = (paths.join(ends.select("tree_id", "message_id"), ["tree_id", "message_id"], "left_anti")
               .select("tree_id", "leaf_id"))
-    return paths.join(rooted, ["tree_id", "leaf_id"], "left_semi")
+    return (paths.join(rooted, ["tree_id", "leaf_id"], "left_semi")
+            .select(F.col("tree_id.tree_id").alias("tree_id"), "leaf_id", "message_id", "above"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
@@ -73,7 +76,8 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     whole = F.struct(
         F.col("above"), escaped(F.coalesce("role", F.lit("")), ROLE_ESCAPES).alias("role"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"), F.coalesce(F.col("role") == learn_from, F.lit(False)).alias("own"))
-    paths = reply_paths(messages)
+    paths = reply_paths(messages).withColumn("tree_id", F.struct("tree_id"))
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     scored = (paths.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
               .groupBy("tree_id", "leaf_id").agg(F.avg(F.coalesce(F.col("score").cast("double"), F.lit(0.0))).alias("score")))
     best = Window.partitionBy("tree_id").orderBy(F.col("score").desc(), "leaf_id")
@@ -89,7 +93,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
                                 (s["at"] + lead(t)).alias("start"), F.length(t["text"]).alias("length")))))
                             .otherwise(s["mask"]).alias("mask")))["mask"]
     written = F.array_join(F.transform("turns", lambda t: F.concat(F.lit(HEAD), t["role"], F.lit(": "), t["text"], F.lit(TAIL))), "")
-    return turns.select("tree_id", "leaf_id", "branch", written.alias("formatted"), start.alias("mask"))
+    return turns.select(F.col("tree_id.tree_id").alias("tree_id"), "leaf_id", "branch", written.alias("formatted"), start.alias("mask"))
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -110,7 +114,7 @@ def linear_trees(conversations: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id, turn, role, text``) as reply trees with one branch.
 
     Each row answers the one before it by turn; rows with equal turns follow each other by role
-    and text. Every row is kept, repeated ones too.
+    and text. Every row is kept, repeated ones too; rows with a null ``conv_id`` are one conversation.
     """
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     return (conversations.select("conv_id", "turn", "role", "text").withColumn("message_id", F.row_number().over(by_turn))

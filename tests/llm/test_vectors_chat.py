@@ -50,6 +50,15 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert [tuple(t) for t in got[3, 1].turns] == [("a: b", "orphan")]
 
 
+def test_rows_without_a_conversation_id_are_one_conversation(spark):
+    # made-up turns
+    rows = [(None, 1, "assistant", "b"), (None, 0, "user", "a"), (1, 0, "user", "c"), (None, 2, "user", "d")]
+    trees = chat_format.linear_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    out = chat_format.format_conversations(trees)
+    got = {r.tree_id: [t.text for t in r.turns] for r in out.select("tree_id", chat_format.parsed_turns(out.formatted).alias("turns")).collect()}
+    assert got == {None: ["a", "b", "d"], 1: ["c"]}
+
+
 def test_deep_chain(spark):
     rng = random.Random(0)
     rows = [(1, i, i - 1 if i else None) for i in range(37)]
