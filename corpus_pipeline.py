@@ -15,6 +15,9 @@ from phraselab.session import materialize
 from phraselab.sources.tables import read_table
 
 MIN_QUALITY = 0.3
+# Good documents of SURE_LETTERS letters had 0.63 or more; Russian, Chinese, Greek, Polish and Finnish had 0.12 or less.
+MIN_COSINE = 0.15
+SURE_LETTERS = 150
 MIN_ITEM = 5
 MAX_BROADCAST = 1 << 20
 ROW = "_row"
@@ -51,10 +54,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, which are in no language."""
+    """Drops documents without a letter and those far from every language that the table has labels of.
+
+    Few letters say little: the least cosine grows with them up to ``SURE_LETTERS``. A language close to
+    a known one, such as Dutch to German, is not told from it.
+    """
     docs = _numbered(docs)
     found = language_id.identify_language(_by_row(docs), language_id.learn_prototypes(docs))
-    return _kept(docs, found.where("lang_pred = 'und'"))
+    far = _few(found.where((F.col("lang_pred") == "und") | (F.col("score") < MIN_COSINE))
+               .withColumnRenamed("doc_id", ROW).drop("lang_pred"), "far")
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    least = MIN_COSINE * F.least(F.lit(1.0), letters / SURE_LETTERS)
+    return _kept(docs, docs.select(ROW, "text").join(far, ROW)
+                 .where((F.col("score") == 0) | (F.col("score") < least)).select(F.col(ROW).alias("doc_id")))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

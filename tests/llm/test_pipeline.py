@@ -36,3 +36,11 @@ def test_documents_with_a_whole_short_benchmark_text_are_dropped(spark, folder):
     clean = ["just the sea, the sea, the sea", "which of these nine words ends the short"]
     leak = "Q: Which of these nine words ends the short question? A: none"
     assert kept(pipeline.drop_benchmark_passages, spark, [(i, t, "en") for i, t in enumerate([*clean, leak])], folder) == clean
+
+
+def test_texts_in_languages_never_learned_are_dropped(spark, folder):
+    english = ["The wind came from the sea and the people went home before the rain.", "They read the letter and "
+               "then wrote an answer to their friends in the town.", "OK then."]
+    other = ["Это обычный текст о погоде и о том, что люди делали вчера вечером. " * 4, "这是一个普通的中文文本，讲述天气以及人们昨天晚上所做的事情。" * 6]
+    rows = [(i, t, "en") for i, t in enumerate(english)] + [(None, t, None) for t in other]
+    assert kept(pipeline.keep_known_language, spark, rows, folder) == sorted(english)
