@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from phraselab.llm import (decontaminate, embedding_dedup, language_id, license_scan, line_quality,
-                           ngram_join, sharding, subword, token_counts)
+from phraselab.llm import (decontaminate, embedding_dedup, hard_negatives, language_id, license_scan, line_quality,
+                           nearest, ngram_join, sharding, spelling, subword, token_counts)
 from phraselab.llm.chat_format import format_conversations, linear_trees, masked_text, parsed_turns
 from phraselab.sources.tables import read_table, spread
 
@@ -108,3 +108,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = line_quality.learn_quality(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
     return line_quality.score_quality(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The nearest rows by inner product for every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k)
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of the documents, grouped under their most frequent spelling."""
+    return spelling.spelling_forms(spelling.count_words(docs))
+
+
+def label_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth labelled embedding."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
