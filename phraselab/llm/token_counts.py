@@ -7,21 +7,30 @@ for each limit how many documents fit, how many tokens they hold and what trunca
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from phraselab.llm.words import small_batches
 from phraselab.session import materialize
 
 _BLOCK = 4096
 
 
-def _lengths(path: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    """The tokenizer of a JSON text, made once per Python worker: a worker keeps the memory of each one it makes."""
+    from tokenizers import Tokenizer
+
+    made = Tokenizer.from_str(definition)
+    made.encode_special_tokens = True
+    return made
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+
+def _lengths(definition):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             counts = []
@@ -35,10 +44,13 @@ def _lengths(path: str):
 def token_length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``n_tokens, n_docs``: how many documents encode to each number of tokens.
 
-    ``tokenizer_file`` is a tokenizer in JSON form, readable at that path on every executor.
+    ``tokenizer_file`` is a tokenizer in JSON form, read here once and sent to the executors.
     Special tokens' names in a text are ordinary text. Null and empty texts have 0 tokens.
     """
-    return (docs.select("text").mapInPandas(_lengths(tokenizer_file), "n_tokens long, n_docs long")
+    small_batches(docs.sparkSession)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    return (docs.select("text").mapInPandas(_lengths(definition), "n_tokens long, n_docs long")
             .groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")))
 
 

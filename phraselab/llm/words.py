@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Stands for a null id inside pandas code, where one null would turn a batch's ids into floats.
 NO_ID = -(1 << 63)
@@ -49,8 +49,19 @@ def shingle_set(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(sequence_hashes(words, max(1, min(width, len(words)))), return_index=True)
 
 
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Bounds the part of a table that a Python worker holds at once, unless the session has its own bound.
+
+    Spark counts rows by default, and ten thousand texts can be a large part of a worker's memory.
+    """
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(bound, None) is None:
+        spark.conf.set(bound, size)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` (null as :data:`NO_ID`) and ``text``, for pandas code."""
+    """``doc_id`` (null as :data:`NO_ID`) and ``text``, for pandas code, in small batches."""
+    small_batches(docs.sparkSession)
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
 
 
