@@ -24,7 +24,8 @@ from phraselab.session import materialize
 
 SPACE = "▁"  # how the format writes a space
 MAX_WORD = 60  # longest word with a lattice, whose places are the bits of one number
-MAX_TABLE = 1 << 22
+MAX_TABLE = 96 << 20  # bytes of the table of words that every Python worker holds
+LATTICE_WORDS = 25_000  # per task
 ABSENT = np.int32(np.iinfo(np.int32).min)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -273,8 +274,10 @@ def _encode_short(words: DataFrame, pieces: Pieces) -> DataFrame:
     table = words.sparkSession.createDataFrame(rows, "piece string, rank long, score double")
     code = F.shiftleft(F.coalesce("rank", F.ascii("piece") + F.lit(len(ranked)).cast("long")), 12) + F.col("start") * 64 + F.col("end")
     edge = code if pieces.merges else F.struct(code.alias("code"), F.coalesce("score", F.lit(worst)).alias("score"))
-    # dealt by word first: the lattice, twenty times as many rows, then needs no shuffle
-    edges = (words.select("hash", "word", F.length("word").alias("size")).repartition("hash")
+    # dealt by word first: the lattice, twenty times as many rows, then needs no shuffle; a number of
+    # tasks that is given keeps adaptive execution from merging the small words into few large lattices
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.count() // LATTICE_WORDS)
+    edges = (words.select("hash", "word", F.length("word").alias("size")).repartition(tasks, "hash")
              .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("size"), F.col("start") + longest))))
              .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
@@ -291,8 +294,10 @@ class _Table:
 
     def __init__(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
         order = np.argsort(hashes)
-        self.hashes, self.sizes, self.ids = hashes[order], sizes[order].astype(np.int32), ids
-        self.starts = (np.cumsum(sizes) - sizes)[order]
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        ends = np.cumsum(sizes)
+        self.hashes, self.ids = hashes[order], ids[np.repeat(starts - ends + sizes, sizes) + np.arange(len(ids))]
+        self.places = np.append(0, ends).astype(np.uint32)  # word i has the ids from place i to place i + 1
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ranks of all words in a row, ranks per word, and which words are here; others have one, ABSENT."""
@@ -300,9 +305,10 @@ class _Table:
             return np.full(len(hashes), ABSENT), np.ones(len(hashes), np.int64), np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         known = self.hashes[at] == hashes
-        sizes = np.where(known, self.sizes[at], 1)
+        starts = self.places[at].astype(np.int64)
+        sizes = np.where(known, self.places[at + 1] - starts, 1)
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
         ids[(ends - sizes)[~known]] = ABSENT
         return ids, sizes, known
 
@@ -378,8 +384,8 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
     text, except that the format reads its own sign for a space, U+2581, as a space. A null text
     comes back empty.
 
-    The words' ids are broadcast, the most frequent ones first, up to ``max_table`` words; a long one
-    counts once for every ``MAX_WORD`` characters. Rarer words are joined in by hash and put in their places.
+    The words' ids are broadcast, the most frequent ones first, up to ``max_table`` bytes. Rarer words are
+    joined in by hash and put in their places.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pieces)
@@ -388,15 +394,15 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
                         .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "words")
     encoded = materialize(encode_words(words, pieces), "word-pieces")
     common, least = encoded, 0
-    room = F.sum(F.ceil(F.length("word") / MAX_WORD)).alias("room")
-    if (words.agg(room).first()["room"] or 0) > max_table:
-        held = 0
-        for row in words.groupBy("n").agg(room).orderBy(F.col("n").desc()).toLocalIterator():
+    room = F.sum(12 + 4 * F.size("ranks")).alias("room")
+    if (encoded.agg(room).first()["room"] or 0) > max_table:
+        held, counted = 0, encoded.join(words.select("hash", "n"), "hash")
+        for row in counted.groupBy("n").agg(room).orderBy(F.col("n").desc()).toLocalIterator():
             held += row["room"]
             if held > max_table:
                 least = row["n"] + 1
                 break
-        common = encoded.join(words.where(F.col("n") >= least).select("hash"), "hash", "left_semi")
+        common = counted.where(F.col("n") >= least)
     found = common.select("hash", "ranks").toArrow()
     lists = found["ranks"].combine_chunks()
     table = spark.sparkContext.broadcast(_Table(found["hash"].to_numpy(), np.diff(lists.offsets.to_numpy()),

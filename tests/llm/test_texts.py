@@ -186,7 +186,7 @@ def test_context_limits_equal_brute_force(spark):
         assert r["quantile"] == pytest.approx(sum(x <= r.n_tokens for x in lengths) / len(lengths))
 
 
-@pytest.mark.parametrize("max_table", [subword.MAX_TABLE, 20])
+@pytest.mark.parametrize("max_table", [subword.MAX_TABLE, 400])
 def test_encoding_equals_the_formats_library(spark, texts, max_table):
     from sentencepiece import SentencePieceProcessor
 
