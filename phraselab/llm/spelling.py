@@ -6,8 +6,8 @@ one coordinate per letter, k-d trees find the points within that distance, and o
 compared letter by letter.
 
 Every pair of lengths is searched by itself. Frequent lengths are first cut into leaves by the top of
-a k-d tree. A word is stored in one leaf and asks in every leaf whose box it can reach; so each near
-word is found once, and no task holds more than a leaf.
+a k-d tree. A word is stored in one leaf and asks in other leaves whose boxes it can reach, so that no
+task holds more than a leaf and those who ask there.
 """
 
 from __future__ import annotations
@@ -118,16 +118,19 @@ def near_pairs(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray,
     """Numbers of the near pairs between words of one length and words of one length."""
     radius = 2 if len(asked[0]) == len(words[0]) else 1
     kind = np.float32 if len(words[0]) < 1000 else np.float64  # products of counts stay exact
-    points, goals = letter_counts(words).astype(kind), letter_counts(asked).astype(kind)
-    codes, goal_codes = _codes(words), _codes(asked)
-    squares, goal_squares = (points ** 2).sum(axis=1), (goals ** 2).sum(axis=1)
-    for _, rows, reached in Tree(points, _BUCKET).reach(goals, radius):
-        step = max(1, _CELLS // len(rows))
+    goals, points = letter_counts(asked), letter_counts(words)
+    tree, codes, goal_codes = Tree(points, _BUCKET), _codes(words), _codes(asked)
+    # one product gives the squared distance: |a|^2 + |b|^2 - 2ab
+    one = lambda x: np.ones((len(x), 1))
+    squares = lambda x: (x ** 2).sum(axis=1, keepdims=True)
+    left = np.hstack([-2 * goals, squares(goals), one(goals)]).astype(kind)
+    right = np.hstack([points, one(points), squares(points)]).astype(kind)
+    for _, rows, reached in tree.reach(goals, radius):
+        step, leaf = max(1, _CELLS // len(rows)), right[rows].T
         for at in range(0, len(reached), step):
             some = reached[at:at + step]
             # of whole differences, only ones and zeros have squares that sum to 2 or less
-            apart = goal_squares[some, None] + squares[rows] - 2 * (goals[some] @ points[rows].T)
-            i, j = np.nonzero(apart <= radius)
+            i, j = np.divmod(np.flatnonzero((left[some] @ leaf <= radius).ravel()), len(rows))
             i, j = some[i], rows[j]
             size = max(1, _CELLS // codes.shape[1])
             for part in range(0, len(i), size):
@@ -137,39 +140,52 @@ def near_pairs(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray,
 
 
 def _search(group: pd.DataFrame) -> pd.DataFrame:
-    """For the asking words of a leaf: how many near words it holds and the most frequent one."""
-    asking = group["asks"].to_numpy()
-    held, asked = group[~asking], group[asking]
-    words, n = held["word"].tolist(), held["n"].to_numpy()
-    order = np.lexsort((np.argsort(np.argsort(np.array(words, dtype=object))), -n))  # best form first
-    words, n = [words[i] for i in order], n[order]
-    out = []
-    for _, part in asked.groupby(asked["word"].str.len()) if words else ():
-        names = part["word"].to_numpy()
-        count, best = np.zeros(len(names), dtype=np.int64), np.full(len(names), len(words))
-        for i, j in near_pairs(names.tolist(), words):
-            count += np.bincount(i, minlength=len(names))
-            np.minimum.at(best, i, j)
-        hit = np.flatnonzero(count)
-        out.append(pd.DataFrame({"word": names[hit], "near": count[hit], "form_n": n[best[hit]],
-                                 "form": [words[b] for b in best[hit]]}))
-    return pd.concat(out) if out else pd.DataFrame({"word": [], "near": [], "form_n": [], "form": []})
+    """For the words of a leaf and those that ask there: how many near words they meet, and the best one."""
+    words, n, asks = (group[c].to_numpy(dtype=t) for c, t in (("word", object), ("n", np.int64), ("asks", bool)))
+    order = np.lexsort((np.argsort(np.argsort(words)), -n))  # best form first
+    words, n, asks = words[order], n[order], asks[order]
+    count, best = np.zeros(len(words), dtype=np.int64), np.full(len(words), len(words))
+
+    def note(word: np.ndarray, near: np.ndarray) -> None:
+        np.add(count, np.bincount(word, minlength=len(count)), out=count)
+        np.minimum.at(best, word, near)
+
+    held, asked = np.flatnonzero(~asks), np.flatnonzero(asks)
+    sizes = np.fromiter(map(len, words[asked]), np.int64, len(asked))
+    for part in (held, *(asked[sizes == size] for size in np.unique(sizes))) if len(held) else ():
+        for i, j in near_pairs(words[part].tolist(), words[held].tolist()):
+            note(part[i], held[j])
+            if part is not held:
+                note(held[j], part[i])
+    hit = np.flatnonzero(count)
+    return pd.DataFrame({"word": words[hit], "near": count[hit], "form_n": n[best[hit]], "form": words[best[hit]]})
 
 
 def _places(shared):
-    """Where each word is stored and where it asks: ``word, n, size, leaf, asks``."""
+    """Where each word is stored and where it asks: ``word, n, size, leaf, asks``.
+
+    Of two leaves of one length, words of the first ask in the second. Words ask in leaves of longer words,
+    not of shorter ones. So each pair of words meets once.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trees, lengths = shared.value
         for batch in batches:
             for length, part in batch.groupby(batch["word"].str.len()):
-                points = letter_counts(part["word"].tolist())
-                for asks, size in ((False, length), (True, length - 1), (True, length), (True, length + 1)):
-                    if size not in lengths:
-                        continue
-                    radius = 0 if not asks else 2 if size == length else 1
-                    tree = trees.get(size)
-                    for leaf, _, rows in tree.reach(points, radius) if tree else [(0, None, slice(None))]:
-                        yield part.iloc[rows].assign(size=size, leaf=leaf, asks=asks)
+                words, n = part["word"].to_numpy(dtype=object), part["n"].to_numpy()
+                points, home = letter_counts(words.tolist()), np.zeros(len(part), dtype=np.int64)
+                if length in trees:
+                    for leaf, _, rows in trees[length].reach(points, 0):
+                        home[rows] = leaf
+                yield pd.DataFrame({"word": words, "n": n, "size": length, "leaf": home, "asks": False})
+                for size, radius in ((length, 2), (length + 1, 1)):
+                    if size in trees:
+                        leaves = ((leaf, rows) for leaf, _, rows in trees[size].reach(points, radius))
+                    else:
+                        leaves = [(0, np.arange(len(part)))] if size in lengths else []
+                    for leaf, rows in leaves:
+                        rows = rows[home[rows] < leaf] if size == length else rows
+                        if len(rows):
+                            yield pd.DataFrame({"word": words[rows], "n": n[rows], "size": size, "leaf": leaf, "asks": True})
     return run
 
 
