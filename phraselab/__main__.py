@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from phraselab.plans import (analysis, batch, documents, exports, incremental, judged, splits,
+from phraselab.plans import (analysis, batch, change, documents, exports, incremental, judged, splits,
                              streams)
 from phraselab.plans.count_files import score_count_files
 from phraselab.session import builder
@@ -43,6 +43,13 @@ JOBS = {
     "count_ngrams": documents.count_ngrams,
     "top_phrases_from_documents": documents.top_phrases_from_documents,
     "phrase_growth_passes": documents.phrase_growth_passes,
+    "frequent_long_phrases": documents.frequent_long_phrases,
+    "phrase_change_years": change.phrase_change_years,
+    "spelling_variants": change.spelling_variants,
+    "vocabulary_turnover": change.vocabulary_turnover,
+    "overlapping_scanner_sessions": change.overlapping_scanner_sessions,
+    "judgment_evidence": judged.judgment_evidence,
+    "validate_score_weights": judged.validate_score_weights,
     "evaluate_scores_against_judgments": judged.evaluate_scores_against_judgments,
     "learn_score_weights": judged.learn_score_weights,
     "textrank_keywords": judged.textrank_keywords,
