@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from phraselab.llm.components import connected_components, materialize_small
-from phraselab.llm.words import id_and_text, mix, shingle_set, split_words, with_null_ids
+from phraselab.llm.words import id_and_text, mix, releasing, shingle_set, split_words, with_null_ids
 from phraselab.session import materialize
 
 SKETCH_BITS = 20
@@ -191,12 +191,25 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     their sets' Jaccard similarity is at least ``percent`` / 100. Returns one row per input
     row: ``doc_id, n_shingles, component_id``, the smallest doc_id reachable by links. A null
     or blank text has no shingles and links with nothing; documents with equal sets link
-    always; rows with a null doc_id are kept and have a null component unless they link.
+    always. Every row is a document of its own: rows that share a doc_id link only by their texts,
+    and rows with a null doc_id link like others. A component without any doc_id is null.
     """
+    ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if ids[0] == ids[1]:
+        return _components(docs, width, percent)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
+    found = (_components(rows.select(F.col("row").alias("doc_id"), "text"), width, percent)
+             .withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row"))
+    smallest = found.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component_id").select("doc_id", "n_shingles", F.col("smallest").alias("component_id"))
+
+
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """:func:`ngram_jaccard_components` of rows with an id each, none of them null or repeated."""
     spark = docs.sparkSession
     texts = id_and_text(docs)
     profile = materialize(texts.mapInPandas(
-        _profiles(width), "doc_id long, size long, class long, slice int, counts binary"), "shingles")
+        releasing(_profiles(width)), "doc_id long, size long, class long, slice int, counts binary"), "shingles")
     sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
     slices = (profile.where("slice is not null").select("slice", "counts").repartition("slice")
               .mapInPandas(_sum_slices, "slice int, counts binary"))
@@ -208,7 +221,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     classes = members.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("node"))
 
     prefixes = materialize(texts.mapInPandas(
-        _prefixes(width, percent, frequency),
+        releasing(_prefixes(width, percent, frequency)),
         "class long, size int, cells array<long>, grams array<long>"), "prefixes")
     placed = prefixes.select("class", F.posexplode("grams").alias("place", "gram"))
     shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -225,10 +238,10 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         if 2 * n <= MAX_BROADCAST:
             wanted = F.broadcast(wanted)
         sets = materialize(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                           .mapInPandas(_sets(width), "doc_id long, grams binary"), "sets")
+                           .mapInPandas(releasing(_sets(width)), "doc_id long, grams binary"), "sets")
         side = lambda node, name: sets.select(F.col("doc_id").alias(node), F.col("grams").alias(name))
         return materialize_small(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
-                                 .mapInPandas(_verify(percent), "a long, b long"), "links", n)
+                                 .mapInPandas(releasing(_verify(percent)), "a long, b long"), "links", n)
 
     def few(held: DataFrame) -> DataFrame:
         """All pairs of n-grams with few documents; the cells are looked up once per pair."""

@@ -186,6 +186,17 @@ def test_context_limits_equal_brute_force(spark):
         assert r["quantile"] == pytest.approx(sum(x <= r.n_tokens for x in lengths) / len(lengths))
 
 
+def test_rows_with_repeated_or_missing_ids_link_by_their_texts(spark):
+    words = [f"w{i}" for i in range(200)]
+    long, other = " ".join(words), " ".join(f"v{i}" for i in range(200))
+    near = " ".join([*words[:-1], "end"])
+    rows = [(7, long), (7, other), (3, near), (None, near + " more"), (None, None), (9, "alone")]
+    got = ngram_join.ngram_jaccard_components(frame(spark, rows), 5, 80).collect()
+    key = lambda r: tuple((x is None, x or 0) for x in r)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=key) == sorted(
+        [(7, 196, 3), (7, 196, 7), (3, 196, 3), (None, 197, 3), (None, 0, None), (9, 1, 9)], key=key)
+
+
 @pytest.mark.parametrize("max_table", [subword.MAX_TABLE, 400])
 def test_encoding_equals_the_formats_library(spark, texts, max_table):
     from sentencepiece import SentencePieceProcessor
