@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from phraselab.llm.words import id_and_text, with_null_ids
+from phraselab.llm.words import id_and_text, releasing, with_null_ids
 
 DIMENSIONS = 512
 NGRAM = 3
@@ -142,4 +142,4 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
     """
     known = docs.sparkSession.sparkContext.broadcast(prototypes)
     return with_null_ids(id_and_text(docs).mapInPandas(
-        _label(known), "doc_id long, lang_pred string, score double"))
+        releasing(_label(known)), "doc_id long, lang_pred string, score double"))

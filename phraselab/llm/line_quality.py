@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from phraselab.llm.words import id_and_text, with_null_ids
+from phraselab.llm.words import id_and_text, releasing, with_null_ids
 
 _UPPER = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
@@ -188,4 +188,4 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     ``score`` is near 1 for good documents. Null and empty texts count as one empty line.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_null_ids(id_and_text(docs).mapInPandas(_score(shared), "doc_id long, score double"))
+    return with_null_ids(id_and_text(docs).mapInPandas(releasing(_score(shared)), "doc_id long, score double"))

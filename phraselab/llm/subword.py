@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from phraselab.llm.words import id_and_text, mix, with_null_ids
+from phraselab.llm.words import id_and_text, mix, releasing, with_null_ids
 from phraselab.session import materialize
 
 SPACE = "▁"  # how the format writes a space
@@ -328,6 +328,16 @@ def _as_ids(ranks: np.ndarray, ranked: np.ndarray, first_byte: int) -> np.ndarra
     return out
 
 
+def _split_ids(ranks: np.ndarray, cuts: np.ndarray, ranked: np.ndarray, first_byte: int) -> list[np.ndarray]:
+    """:func:`_as_ids` for each text of a row of ranks; ``cuts`` are where texts after the first start."""
+    odd = np.unique(np.searchsorted(cuts, np.flatnonzero(ranks >= len(ranked)), side="right"))
+    parts = np.split(np.where(ranks == ABSENT, ABSENT, ranked[np.clip(ranks, 0, len(ranked) - 1)]), cuts)
+    bounds = [0, *cuts, len(ranks)]
+    for i in odd:  # characters without a piece make a text longer
+        parts[i] = _as_ids(ranks[bounds[i]:bounds[i + 1]], ranked, first_byte)
+    return parts
+
+
 def _decode(pieces):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = pieces.value.as_bytes()
@@ -349,12 +359,11 @@ def _encode(pieces, table):
                 hashes = hashes.view(np.int64)
                 ids, sizes, known = table.value.look_up(hashes)
                 cuts = np.cumsum(words)[:-1]
-                parts = np.split(ids, np.cumsum(sizes)[cuts - 1])
+                parts = _split_ids(ids, np.cumsum(sizes)[cuts - 1], ranked, first_byte)
                 absent = [[] if k.all() else h[~k] for h, k in zip(np.split(hashes, cuts), np.split(known, cuts))]
                 yield batch.iloc[at:at + len(texts)].assign(
                     token_ids=[p if t else p[:0] for p, t in zip(parts, texts)],
-                    absent=[a if t else [] for a, t in zip(absent, texts)]).assign(
-                    token_ids=lambda b: [_as_ids(p, ranked, first_byte) for p in b["token_ids"]])
+                    absent=[a if t else [] for a, t in zip(absent, texts)])
                 at += len(texts)
     return run
 
@@ -390,7 +399,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pieces)
     texts = id_and_text(docs)
-    words = materialize(texts.mapInPandas(_words(shared), "hash long, word string, n long")
+    words = materialize(texts.mapInPandas(releasing(_words(shared)), "hash long, word string, n long")
                         .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "words")
     encoded = materialize(encode_words(words, pieces), "word-pieces")
     common, least = encoded, 0
@@ -412,7 +421,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
     encode = _encode(shared, table)
     if not least:
         return with_null_ids(texts.mapInPandas(
-            lambda batches: finish(b.drop(columns="absent") for b in encode(batches)), full))
+            releasing(lambda batches: finish(b.drop(columns="absent") for b in encode(batches))), full))
     out = texts.mapInPandas(encode, f"{schema}, absent array<long>")
     out = materialize(out.withColumn("row", F.monotonically_increasing_id()), "encoded")
     rare = (out.select("row", F.explode(F.array_distinct("absent")).alias("hash")).join(encoded, "hash")

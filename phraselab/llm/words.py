@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -59,6 +64,19 @@ def small_batches(spark: SparkSession, size: str = "4m") -> None:
         spark.conf.set(bound, size)
 
 
+def releasing(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """Makes a task give memory that it no longer needs back to the system.
+
+    Spark keeps Python workers for later tasks. What an idle one holds is missing in the next stage.
+    """
+    def wrapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+            trim(0)
+    return wrapped
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` (null as :data:`NO_ID`) and ``text``, for pandas code, in small batches."""
     small_batches(docs.sparkSession)
