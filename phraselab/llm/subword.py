@@ -24,7 +24,7 @@ from phraselab.session import materialize
 
 SPACE = "▁"  # how the format writes a space
 MAX_WORD = 60  # longest word with a lattice, whose places are the bits of one number
-MAX_TABLE = 96 << 20  # bytes of the table of words that every Python worker holds
+MAX_TABLE = 64 << 20  # bytes of the table of words that every Python worker holds
 LATTICE_WORDS = 25_000  # per task
 ABSENT = np.int32(np.iinfo(np.int32).min)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -290,14 +290,16 @@ def _encode_short(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 class _Table:
-    """Ranks of the pieces by word hash, in flat arrays."""
+    """Ranks of the pieces by word hash, in flat arrays: word i has the ids from place i to place i + 1.
 
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
-        order = np.argsort(hashes)
-        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        ends = np.cumsum(sizes)
-        self.hashes, self.ids = hashes[order], ids[np.repeat(starts - ends + sizes, sizes) + np.arange(len(ids))]
-        self.places = np.append(0, ends).astype(np.uint32)  # word i has the ids from place i to place i + 1
+    ``hashes`` are in order. A corpus uses few of all possible ranks, so an id takes two bytes: its number among them.
+    """
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray, ranks: np.ndarray):
+        self.ranks = np.flatnonzero(np.bincount(ranks)).astype(np.int32)
+        number = np.zeros(1 + max(self.ranks, default=0), np.uint16 if len(self.ranks) <= 1 << 16 else np.int32)
+        number[self.ranks] = np.arange(len(self.ranks))
+        self.hashes, self.places, self.ids = hashes, places.astype(np.uint32), number[ranks]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ranks of all words in a row, ranks per word, and which words are here; others have one, ABSENT."""
@@ -308,7 +310,7 @@ class _Table:
         starts = self.places[at].astype(np.int64)
         sizes = np.where(known, self.places[at + 1] - starts, 1)
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = self.ranks[self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]]
         ids[(ends - sizes)[~known]] = ABSENT
         return ids, sizes, known
 
@@ -403,7 +405,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
                         .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "words")
     encoded = materialize(encode_words(words, pieces), "word-pieces")
     common, least = encoded, 0
-    room = F.sum(12 + 4 * F.size("ranks")).alias("room")
+    room = F.sum(12 + 2 * F.size("ranks")).alias("room")
     if (encoded.agg(room).first()["room"] or 0) > max_table:
         held, counted = 0, encoded.join(words.select("hash", "n"), "hash")
         for row in counted.groupBy("n").agg(room).orderBy(F.col("n").desc()).toLocalIterator():
@@ -412,10 +414,9 @@ def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False, max_
                 least = row["n"] + 1
                 break
         common = counted.where(F.col("n") >= least)
-    found = common.select("hash", "ranks").toArrow()
+    found = common.select("hash", "ranks").orderBy("hash").toArrow()
     lists = found["ranks"].combine_chunks()
-    table = spark.sparkContext.broadcast(_Table(found["hash"].to_numpy(), np.diff(lists.offsets.to_numpy()),
-                                                lists.values.to_numpy()))
+    table = spark.sparkContext.broadcast(_Table(found["hash"].to_numpy(), lists.offsets.to_numpy(), lists.values.to_numpy()))
     schema = "doc_id long, text string, token_ids array<int>"
     finish, full = (_decode(shared), f"{schema}, decoded string") if decode else (lambda batches: batches, schema)
     encode = _encode(shared, table)
