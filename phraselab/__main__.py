@@ -44,6 +44,7 @@ JOBS = {
     "top_phrases_from_documents": documents.top_phrases_from_documents,
     "phrase_growth_passes": documents.phrase_growth_passes,
     "frequent_long_phrases": documents.frequent_long_phrases,
+    "corpus_count_cube": change.corpus_count_cube,
     "phrase_change_years": change.phrase_change_years,
     "spelling_variants": change.spelling_variants,
     "vocabulary_turnover": change.vocabulary_turnover,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phraselab.operators import change_years, sessions, vocabulary
-from phraselab.sources.tables import read_count_rows, read_table
+from phraselab.operators import change_years, cube, sessions, vocabulary
+from phraselab.session import new_run_dir
+from phraselab.sources.tables import BIGRAM_ROWS, UNIGRAM_ROWS, read_count_rows, read_table
 
 
 def vocabulary_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,11 @@ def phrase_change_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_scanner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times when two scanners worked at once, with the number of counts that both sent."""
     return sessions.overlapping_sessions(read_table(spark, data_dir, "count_deltas"))
+
+
+def corpus_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with subtotals by class, decade and count file; the phrase rows are added to those of the words."""
+    folder = new_run_dir(spark, "count-summaries")
+    for table in (UNIGRAM_ROWS, BIGRAM_ROWS):
+        cube.add_rows(read_table(spark, data_dir, table), folder)
+    return cube.count_cube(spark, folder)

@@ -13,7 +13,8 @@ import pytest
 
 from phraselab.functions.text import DEFAULT_STOPWORDS
 from phraselab.operators import change_years, judgments, long_phrases, sessions, vocabulary
-from phraselab.plans import judged
+from phraselab.plans import change, judged
+from tests.helpers import duck
 
 ROWS = "ngram string, year int, match_count bigint"
 
@@ -132,6 +133,23 @@ def test_overlapping_sessions_equal_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_count_cube_has_exact_subtotals(spark, which, tiny_dir, odd_dir):
+    folder = tiny_dir if which == "tiny" else odd_dir
+    want = {r[:3]: r[3:] for r in duck(folder).execute("""
+        SELECT n, decade, source_file, count(*), sum(match_count)::BIGINT, count(DISTINCT key) FROM (
+          SELECT least(len(t), 2) AS n, (floor(year / 10) * 10)::INT AS decade, source_file, match_count, array_to_string(t, ' ') AS key
+          FROM (SELECT *, regexp_extract_all(ngram, '[^ \\t\\n\\v\\f\\r]+') AS t FROM
+                (SELECT * FROM unigram_rows UNION ALL SELECT * FROM bigram_rows)
+                WHERE ngram IS NOT NULL AND year IS NOT NULL AND match_count >= 0) WHERE len(t) > 0)
+        GROUP BY CUBE (n, decade, source_file)""").fetchall()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in change.corpus_count_cube(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (rows, total, keys) in want.items():
+        assert got[key][:2] == (rows, total)
+        assert abs(got[key][2] - keys) <= max(1, 0.05 * keys)
+
+
 def test_held_out_weights_equal_fits_of_the_other_folds(spark):
     rng = np.random.default_rng(4)
     rows = [(f"p{i:03}", float(a), float(b), float(a + rng.normal() > 0)) for i, (a, b) in enumerate(rng.normal(size=(90, 2)))]
