@@ -42,6 +42,7 @@ JOBS = {
     "top_phrases_per_decade": splits.top_phrases_per_decade,
     "count_ngrams": documents.count_ngrams,
     "top_phrases_from_documents": documents.top_phrases_from_documents,
+    "score_documents_against_counts": documents.score_documents_against_counts,
     "phrase_growth_passes": documents.phrase_growth_passes,
     "frequent_long_phrases": documents.frequent_long_phrases,
     "corpus_count_cube": change.corpus_count_cube,
@@ -50,6 +51,7 @@ JOBS = {
     "vocabulary_turnover": change.vocabulary_turnover,
     "overlapping_scanner_sessions": change.overlapping_scanner_sessions,
     "judgment_evidence": judged.judgment_evidence,
+    "weighted_judgment_consensus": judged.weighted_judgment_consensus,
     "validate_score_weights": judged.validate_score_weights,
     "evaluate_scores_against_judgments": judged.evaluate_scores_against_judgments,
     "learn_score_weights": judged.learn_score_weights,
@@ -58,6 +60,7 @@ JOBS = {
     "late_row_score_changes": incremental.late_row_score_changes,
     "stream_running_counts": streams.stream_running_counts,
     "stream_phrase_scores": streams.stream_phrase_scores,
+    "stream_redelivery_delays": streams.stream_redelivery_delays,
     "late_delta_report": streams.late_delta_report,
 }
 

@@ -72,8 +72,11 @@ def has_stopword(toks, stopwords: Iterable[str] = DEFAULT_STOPWORDS) -> Column:
 
 
 def fold_case(text) -> Column:
-    """Unicode full lower-case mapping, independent of any locale rules beyond the JVM's."""
-    return F.lower(_col(text))
+    """Unicode full lower-case mapping, the same under every locale of the JVM.
+
+    Only a collation fixes the rules; without one, a Turkish JVM turns ``I`` into a dotless i.
+    """
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def trim_ascii(text) -> Column:

@@ -5,9 +5,8 @@ start or end a large share of all phrases. A plain shuffle join would send every
 such a word to one task. :func:`lookup_join` therefore
 
 * broadcasts the lookup side when its row count is known to be under a limit, and
-* otherwise splits the hot keys off: their (few, bounded) lookup rows are broadcast to
-  the tasks holding the hot part of the large side, while the remaining keys take a
-  normal shuffle join.
+* otherwise looks hot keys up in their few rows, which are broadcast, and all others in a
+  shuffle join, through which rows with a hot key pass evenly spread. Each side is read once.
 """
 
 from __future__ import annotations
@@ -45,6 +44,8 @@ def lookup_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str
                 hot: list | None = None) -> DataFrame:
     """Left outer join of ``left`` to ``right``, which holds each key at most once.
 
+    Keys are canonical n-grams: strings without a leading space.
+
     ``right_rows`` and ``left_rows`` are known row counts (for the phrase finder they are
     vocabulary sizes from the corpus totals), so the broadcast decision rests on an exact
     size, not an estimate.
@@ -56,8 +57,15 @@ def lookup_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str
         hot = hot_keys(left, left_key, left_rows)
     if not hot:
         return left.join(right, cond, "left")
-    is_hot = F.col(left_key).isin(hot)
-    hot_right = right.where(F.col(right_key).isin(hot))
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, "left")
-    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(right, cond, "left")
-    return hot_part.unionByName(cold_part)
+    values = [c for c in right.columns if c != right_key]
+    few = right.where(F.col(right_key).isin(hot)).collect()
+    hot_rows = right.sparkSession.createDataFrame(few, right.schema).select(
+        F.col(right_key).alias("_hot"), *(F.col(c).alias(f"_hot_{c}") for c in values))
+    # no key starts with a space, so these match nothing and spread evenly
+    spread = F.concat(F.lit(" "), F.xxhash64(*left.columns).cast("string"))
+    is_cold = F.col(left_key).isNotNull() & ~F.col(left_key).isin(hot)
+    return (left.withColumn("_cold", F.when(is_cold, F.col(left_key)).otherwise(spread))
+            .join(F.broadcast(hot_rows), F.col(left_key) == F.col("_hot"), "left")
+            .join(right, F.col("_cold") == F.col(right_key), "left")
+            .select(*left.columns, F.coalesce(right_key, "_hot").alias(right_key),
+                    *(F.coalesce(c, f"_hot_{c}").alias(c) for c in values)))

@@ -121,13 +121,16 @@ def smoothed_probabilities(features: DataFrame, totals) -> DataFrame:
     return features.select("phrase", *[c.alias(n) for n, c in p.items()])
 
 
-def score_features(features: DataFrame, totals) -> DataFrame:
-    """(phrase, score, phraseness, informativeness) from the six counts and the totals."""
+def score_features(features: DataFrame, totals, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(phrase, score, phraseness, informativeness) from the six counts and the totals.
+
+    ``keep`` names feature columns to carry along after the phrase.
+    """
     p = probability_columns(total_columns(totals))
-    probs = features.select("phrase", *[c.alias(n) for n, c in p.items()])
+    probs = features.select("phrase", *keep, *[c.alias(n) for n, c in p.items()])
     return (probs
-            .select("phrase",
+            .select("phrase", *keep,
                     phraseness("p_fg_xy", "p_fg_x", "p_fg_y").alias("phraseness"),
                     informativeness("p_fg_xy", "p_bg_xy").alias("informativeness"))
-            .select("phrase", (F.col("phraseness") + F.col("informativeness")).alias("score"),
+            .select("phrase", *keep, (F.col("phraseness") + F.col("informativeness")).alias("score"),
                     "phraseness", "informativeness"))

@@ -110,15 +110,16 @@ def features_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_R
     return phrase_features(corpus.counts, corpus.v1, corpus.v2, broadcast_rows=broadcast_rows)
 
 
-def scores_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Scores of every phrase of a counted corpus.
+def scores_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scores of every phrase of a counted corpus, with the feature columns named by ``keep``.
 
     Raises when phrases exist but no word survived, since the word model is then empty.
     """
     t = corpus.totals
     if t["v2"] > 0 and t["c1"] + t["v1"] == 0:
         raise ValueError("no word counts survived, so the foreground word model is empty")
-    return score_features(features_of(corpus, broadcast_rows), t)
+    return score_features(features_of(corpus, broadcast_rows), t, keep)
 
 
 def find_phrases(rows: DataFrame, stopwords: Iterable[str] | None = DEFAULT_STOPWORDS,

@@ -11,15 +11,18 @@ Stages, each reading only the files of the stages before it:
 5. ``scores``       phrase counts, word counts and totals -> ``scores/`` (ten sorted shards)
 
 A fresh run refuses to write into an existing folder and stops at the first failing stage.
-A resumed run keeps every committed stage output (one holding ``_SUCCESS``) as it is and
-redoes the rest in order. An incomplete output is left where it is, untouched, and the
-stage is written again next to it as ``<name>.retry-<id>``; readers take the committed copy.
+An output is written next to its place as ``<name>.retry-<id>`` and gets its own name once it
+is whole, so a stop inside a stage leaves no half-written folder under that name. A resumed run
+keeps every whole output as it is and redoes the rest in order. Should another writer have left
+an incomplete folder under the name (one without ``_SUCCESS``), it stays untouched and readers
+take the copy next to it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -51,7 +54,7 @@ class StagedRun:
     def __init__(self, spark: SparkSession, out_dir: str, resume: bool = False,
                  year: int = DEFAULT_FOREGROUND_YEAR,
                  stopwords: Iterable[str] = DEFAULT_STOPWORDS, shards: int | None = None,
-                 score_shards: int = textio.SCORE_SHARDS):
+                 score_shards: int = textio.SCORE_SHARDS, folders: dict[str, str] | None = None):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.resume = resume
@@ -59,22 +62,36 @@ class StagedRun:
         self.stopwords = tuple(stopwords)
         self.shards = shards
         self.score_shards = score_shards
+        self.folders = folders or {}
         self.attempt = uuid.uuid4().hex[:8]
         self.location: dict[str, str] = {}
 
     # -- where each output lives -------------------------------------------------------
+    def _place(self, name: str) -> str:
+        """The folder of an output: below ``out_dir`` unless ``folders`` names another."""
+        return self.folders.get(name, f"{self.out}/{name}").rstrip("/")
+
     def _committed(self, name: str) -> str | None:
-        base = f"{self.out}/{name}"
+        base = self._place(name)
         for cand in [base] + fs.siblings(self.spark, base):
             if fs.is_committed(self.spark, cand):
                 return cand
         return None
 
-    def _target(self, name: str) -> str:
-        base = f"{self.out}/{name}"
-        if self.resume and fs.exists(self.spark, base):
-            return f"{base}.retry-{self.attempt}"
-        return base
+    def _produce(self, name: str, write: Callable[[str], None]) -> None:
+        """Writes an output unless a resumed run has it whole, then gives it its own name."""
+        if self.resume and (found := self._committed(name)):
+            self.location[name] = found
+            return
+        base = self._place(name)
+        if not self.resume and fs.exists(self.spark, base):
+            raise FileExistsError(f"the output folder {base} exists already")
+        target = f"{base}.retry-{self.attempt}"
+        write(target)
+        if not fs.exists(self.spark, base):
+            fs.rename(self.spark, target, base)
+            target = base
+        self.location[name] = target
 
     def path(self, name: str) -> str:
         if name not in self.location:
@@ -89,14 +106,12 @@ class StagedRun:
 
     # -- stages ------------------------------------------------------------------------
     def _parse(self, raw_lines: DataFrame) -> None:
-        target = self._target("checked_lines")
         accepted = F.col("reason").isNull()
         # the raw text is kept only for rejected lines; accepted ones carry typed fields
-        (line_parser.with_parse(raw_lines)
-            .select("file", "line_no", F.when(~accepted, F.col("line")).alias("line"),
-                    "ngram", "year", "cnt", "reason", accepted.alias("accepted"))
-            .write.mode("errorifexists").partitionBy("accepted").parquet(target))
-        self.location["checked_lines"] = target
+        checked = (line_parser.with_parse(raw_lines)
+                   .select("file", "line_no", F.when(~accepted, F.col("line")).alias("line"),
+                           "ngram", "year", "cnt", "reason", accepted.alias("accepted")))
+        self._produce("checked_lines", checked.write.mode("errorifexists").partitionBy("accepted").parquet)
 
     def checked_lines(self) -> DataFrame:
         return self.spark.read.schema(CHECKED_SCHEMA).parquet(self.path("checked_lines"))
@@ -110,33 +125,29 @@ class StagedRun:
         rows = (self.checked_lines().where(F.col("accepted"))
                 .select("ngram", "year", F.col("cnt").alias("match_count")))
         counts = ngram_counts(rows, stopwords=self.stopwords, is_fg=foreground_year(self.year))
-        uni_t, bi_t = self._target(textio.UNIGRAM_DIR), self._target(textio.BIGRAM_DIR)
         n = self.shards or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
         # one aggregation feeds both folders
         lines = textio.count_lines(counts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            textio.write_sorted_text(lines.where(F.col("n") == 1), "ngram", uni_t, n)
-            textio.write_sorted_text(lines.where(F.col("n") == 2), "ngram", bi_t, n)
+            for size, name in ((1, textio.UNIGRAM_DIR), (2, textio.BIGRAM_DIR)):
+                of_size = lines.where(F.col("n") == size)
+                self._produce(name, lambda path: textio.write_sorted_text(of_size, "ngram", path, n))
         finally:
             lines.unpersist()
-        self.location.update({textio.UNIGRAM_DIR: uni_t, textio.BIGRAM_DIR: bi_t})
 
     def _read_counts(self) -> DataFrame:
         return textio.read_counts(self.spark, [self.path(textio.UNIGRAM_DIR),
                                                self.path(textio.BIGRAM_DIR)])
 
     def _totals(self) -> None:
-        target = self._target("totals")
-        textio.write_totals(corpus_totals(self._read_counts()), target)
-        self.location["totals"] = target
+        totals = corpus_totals(self._read_counts())
+        self._produce("totals", lambda path: textio.write_totals(totals, path))
 
     def _word_counts(self) -> None:
         counts = self._read_counts()
         t = self.totals()
-        target = self._target("word_counts")
-        textio.write_word_counts(phrase_word_counts(counts, t["v1"], t["v2"]), target,
-                                 self.shards)
-        self.location["word_counts"] = target
+        words = phrase_word_counts(counts, t["v1"], t["v2"])
+        self._produce("word_counts", lambda path: textio.write_word_counts(words, path, self.shards))
 
     def totals(self) -> dict:
         row = textio.read_totals(self.spark, self.path("totals")).first()
@@ -154,9 +165,8 @@ class StagedRun:
                  .select("phrase", "xy_fg", "xy_bg",
                          *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
                            for c in ("x_fg", "x_bg", "y_fg", "y_bg")]))
-        target = self._target("scores")
-        textio.write_scores(score_features(feats, t), target, self.score_shards)
-        self.location["scores"] = target
+        scores = score_features(feats, t)
+        self._produce("scores", lambda path: textio.write_scores(scores, path, self.score_shards))
 
     def run(self, raw_lines: DataFrame, until: str | None = None) -> DataFrame | None:
         """Runs the stages in order; with ``until`` stops after that stage and returns None."""
@@ -183,13 +193,29 @@ class StagedRun:
         return textio.read_scores(self.spark, self.path("scores"))
 
 
+def table_sizes(run: StagedRun) -> DataFrame:
+    """(table_name, lines, fg, bg) of the five text tables of a finished run, counted as written.
+
+    ``fg`` and ``bg`` sum the counts on a table's lines; totals and scores have none.
+    """
+    read = run.spark.read.text
+    counted = {textio.UNIGRAM_DIR: textio.parse_count_text, textio.BIGRAM_DIR: textio.parse_count_text,
+               "word_counts": textio.parse_word_count_text}
+    parts = []
+    for name in (textio.UNIGRAM_DIR, textio.BIGRAM_DIR, "totals", "word_counts", "scores"):
+        lines = read(run.path(name))
+        if name in counted:
+            sizes = counted[name](lines).agg(F.count(F.lit(1)).alias("lines"), *(
+                F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("fg", "bg")))
+        else:
+            sizes = lines.agg(F.count(F.lit(1)).alias("lines"), *(
+                F.first(F.lit(None).cast("bigint")).alias(c) for c in ("fg", "bg")))
+        parts.append(sizes.select(F.lit(name).alias("table_name"), "lines", "fg", "bg"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_staged(spark: SparkSession, raw_lines: DataFrame, out_dir: str,
                resume: bool = False, **kw) -> DataFrame:
     """Runs (or resumes) the staged phrase finder and returns the scores read back."""
     return StagedRun(spark, out_dir, resume=resume, **kw).run(raw_lines)
 
-
-def stage_totals(spark: SparkSession, out_dir: str) -> dict:
-    """The six totals saved by a staged run in ``out_dir``."""
-    return StagedRun(spark, out_dir, resume=True).totals()
-

@@ -59,6 +59,12 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str,
                                 _out(spark, out_dir, "watermarked-counts"))
 
 
+def stream_redelivery_delays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which scanners send messages again within three hours, and how soon."""
+    stream = S.read_delta_table(spark, data_dir, "delta_deliveries", S.DELIVERY_SCHEMA)
+    return S.redelivery_delays(spark, stream, _out(spark, out_dir, "redelivery-delays"))
+
+
 def late_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that arrived more than an hour behind the feed's event-time front."""
     return late_messages(read_table(spark, data_dir, "count_deltas"))

@@ -44,6 +44,13 @@ def siblings(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Gives a folder that this process wrote its final name, which must be free."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.rename(p, _fs_and_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process wrote earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

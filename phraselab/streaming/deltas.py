@@ -33,14 +33,16 @@ DELTA_SCHEMA = ("delta_id bigint, ngram string, year int, delta bigint, producer
 COUNT_SCHEMA = "ngram string, n int, fg bigint, bg bigint"
 INGEST_SCHEMA = ("producer string, window_start timestamp, window_end timestamp, "
                  "deltas bigint, total bigint")
+DELIVERY_SCHEMA = DELTA_SCHEMA + ", delivered_at timestamp"
+REDELIVERY_SCHEMA = "delta_id bigint, producer string, delivered_at timestamp, previous_at timestamp"
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, ngram string, "
                  "messages bigint, total bigint")
 
 
 def read_deltas(spark: SparkSession, path: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, schema: str = DELTA_SCHEMA) -> DataFrame:
     """Count increments as a stream from a folder of Parquet files (oldest files first)."""
-    reader = spark.readStream.schema(DELTA_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -48,12 +50,13 @@ def read_deltas(spark: SparkSession, path: str, file_glob: str | None = None,
     return reader.parquet(path)
 
 
-def read_delta_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``count_deltas`` table of a data folder, one file or a folder of them, as a stream."""
-    path = table_path(data_dir, "count_deltas")
+def read_delta_table(spark: SparkSession, data_dir: str, name: str = "count_deltas",
+                     schema: str = DELTA_SCHEMA) -> DataFrame:
+    """A feed table of a data folder, one file or a folder of them, as a stream."""
+    path = table_path(data_dir, name)
     if fs.is_folder(spark, path):
-        return read_deltas(spark, path)
-    return read_deltas(spark, data_dir, file_glob="count_deltas.parquet")
+        return read_deltas(spark, path, schema=schema)
+    return read_deltas(spark, data_dir, file_glob=f"{name}.parquet", schema=schema)
 
 
 def first_copies(stream: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -209,6 +212,28 @@ def watermarked_counts(spark: SparkSession, stream: DataFrame, out_dir: str,
     return spark.read.schema(WINDOW_SCHEMA).parquet(f"{out_dir}/windows")
 
 
+def redelivery_delays(spark: SparkSession, stream: DataFrame, out_dir: str, hours: int = 3) -> DataFrame:
+    """Messages that came again within ``hours`` of their last delivery: which scanner, and how soon.
+
+    ``stream`` has ``delta_id, producer, delivered_at`` in order of delivery. The feed is joined to itself
+    on the message id within the time bound, so an id leaves the state once the bound has passed. Copies
+    within one delivery count as one. Returns ``delta_id, producer, delivered_at, previous_at,
+    delay_seconds``, one row per repeat; ``previous_at`` is the last delivery before it.
+    """
+    once = (stream.select("delta_id", "producer", "delivered_at").withWatermark("delivered_at", "1 second")
+            .dropDuplicates(["delta_id", "delivered_at"]))
+    earlier = once.select(F.col("delta_id").alias("_id"), F.col("delivered_at").alias("previous_at"))
+    pairs = once.join(earlier, (F.col("delta_id") == F.col("_id")) & (F.col("previous_at") < F.col("delivered_at"))
+                      & (F.col("delivered_at") <= F.col("previous_at") + F.expr(f"interval {hours} hours"))).drop("_id")
+    _run(pairs.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{out_dir}/_checkpoint/redeliveries").option("path", f"{out_dir}/redeliveries"))
+    # a third delivery is paired with both earlier ones; the later of them is the last before it
+    last = (spark.read.schema(REDELIVERY_SCHEMA).parquet(f"{out_dir}/redeliveries")
+            .groupBy("delta_id", "delivered_at").agg(F.min("producer").alias("producer"), F.max("previous_at").alias("previous_at")))
+    delay = (F.unix_micros("delivered_at") - F.unix_micros("previous_at")) / 1e6
+    return last.select("delta_id", "producer", "delivered_at", "previous_at", delay.alias("delay_seconds"))
+
+
 def top_phrases(scores: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best phrases of a score table with their rank."""
     return top_k(scores, k)
