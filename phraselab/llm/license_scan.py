@@ -1,9 +1,9 @@
 """Finds license notices in documents.
 
-Fingerprints of the notice templates form an inverted index. Shared fingerprints pick candidate
-places; an alignment of the template with the words around such a place then tells how much of
-the template is there and where, so changed, missing or added words do not hide a notice. Related
-licenses share most of their words, so the words that tell them apart must be there unchanged.
+Winnowed fingerprints of the notice templates form an inverted index. A shared fingerprint fixes a
+diagonal, the place where the template would start; an alignment within a band around it then tells
+how much of the template is there and where, so changed, missing or added words do not hide a notice.
+Related licenses share most of their words, so the words that tell them apart must be there unchanged.
 """
 
 from __future__ import annotations
@@ -55,6 +55,18 @@ NOTICES = [
     *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the {{Mozilla Public License}}, v. {{{v}}}.")
       for v in ("1.1", "2.0")),
     ("MPL-1.1", "The contents of this file are subject to the {Mozilla Public License} Version {1.1}"),
+    # the heads of whole license files
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
+    ("MIT", "{MIT License Copyright}"), ("MIT", "{MIT License (MIT) Copyright}"), ("ISC", "{ISC License Copyright}"),
+    *((f"BSD-{n}-Clause", f"{{BSD {n}-Clause License}} Copyright") for n in (2, 3, 4)),
+    ("MPL-2.0", "{Mozilla Public License Version 2.0} 1. Definitions"),
+    ("BSL-1.0", "{Boost Software License Version 1.0} August 17th, 2003"),
+    ("GPL-2.0", "{GNU General Public License Version 2}, June 1991"),
+    ("GPL-3.0", "{GNU General Public License Version 3}, 29 June 2007"),
+    ("LGPL-2.0", "{GNU Library General Public License Version 2}, June 1991"),
+    ("LGPL-2.1", "{GNU Lesser General Public License Version 2.1}, February 1999"),
+    ("LGPL-3.0", "{GNU Lesser General Public License Version 3}, 29 June 2007"),
+    ("AGPL-3.0", "{GNU Affero General Public License Version 3}, 19 November 2007"),
 ]
 
 # Names that follow "licensed under" and the like.
@@ -74,24 +86,31 @@ _GNU = [("GPL", "", "1"), ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Library
         ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]
 for _short, _kind, _v in _GNU:
     _id, _name = f"{_short}-{_v if '.' in _v else _v + '.0'}", f"GNU {_kind}General Public License"
-    NOTICES.append((_id, "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                         f"{{{_name}}} as published by the Free Software Foundation, either {{version {_v}}} of the License, or "
-                         "(at your option) any later version."))
-    NAMES += [(_id, f"the {{{_name}}}, {{version {_v}}}"), (_id, f"the {{{_name}}} {{v{_v}}}"),
-              (_id, f"{{version {_v}}} of the {{{_name}}}"), (_id, f"the {{GNU {_short}}} {{version {_v}}}"),
-              (_id, f"the {{{_short} version {_v}}}"), (_id, f"the {{{_short} v{_v}}}"), (_id, f"the {{{_short}v{_v}}}")]
+    _terms = ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+              f"{{{_name}}} as published by the Free Software Foundation, ")
+    NOTICES += [(_id, _terms + f"either {{version {_v}}} of the License"), (f"{_id}-only", _terms + f"{{version {_v} only}}"),
+                (f"{_id}-or-later", _terms + f"either {{version {_v}}} of the License, or (at your option) {{any later version}}.")]
+    for _more, _said in (("", ""), ("-only", " {only}"), ("-or-later", " {or later}"), ("-or-later", " or {any later version}")):
+        NAMES += [(_id + _more, _form + _said) for _form in (
+            f"the {{{_name}}}, {{version {_v}}}", f"the {{{_name}}} {{v{_v}}}", f"{{version {_v}}} of the {{{_name}}}",
+            f"the {{GNU {_short}}} {{version {_v}}}", f"the {{{_short} version {_v}}}", f"the {{{_short} v{_v}}}",
+            f"the {{{_short}v{_v}}}")]
 for _terms in ("", "-NonCommercial", "-ShareAlike", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"):
     for _v, _scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
         _id = "CC-BY" + re.sub("[a-z]", "", _terms.replace("Commercial", "C")) + f"-{_v}"
         _said = _terms if _v == "4.0" else _terms.replace("Derivatives", "Derivs")
         NAMES.append((_id, f"a Creative Commons {{Attribution{_said} {_v}}} {_scope} License"))
+        NAMES.append((_id, f"the Creative Commons {{Attribution{_said}}} License {{{_v}}}"))
         NAMES.append((_id, f"{{{_id}}}"))
 NAMES += [(i, f"{{{i}}}") for i in dict.fromkeys(i for i, _ in NAMES) if not i.startswith("CC-")]
 
 # Notices by which texts name their license, with the license's SPDX identifier.
 TEMPLATES = [*NOTICES, *((i, f"{verb} under {name}") for verb in (
-    "Licensed", "Released", "Distributed", "This work is licensed") for i, name in NAMES),
+    "Licensed", "Released", "Distributed", "Available", "This work is licensed") for i, name in NAMES),
     *((i, f"SPDX-License-Identifier: {{{i}}}") for i in dict.fromkeys(i for i, _ in NAMES))]
+# Templates of LONG words or more keep one fingerprint per WINDOW; shorter ones keep all.
+LONG = 30
+WINDOW = 6
 MATCH = "license string, template int, coverage double, start long, end long"
 
 
@@ -109,26 +128,32 @@ def _places(template: str) -> dict[str, int]:
     return out
 
 
-def _in_order(template: str, words: str) -> tuple[int, int]:
+def _in_order(template: str, words: str, at: int, band: int) -> tuple[int, int]:
     """Most template words found in order, and how many of the first words that takes."""
     places, most, taken = _places(template), 0, 0
     free = full = (1 << len(template)) - 1  # bit-parallel longest common subsequence: one zero per word found
-    for i, w in enumerate(words, 1):
-        if hit := free & places.get(w, 0):
+    wide = (1 << 2 * band + 1) - 1
+    for i, w in enumerate(words):
+        if not (hit := free & places.get(w, 0)):
+            continue
+        low = i - at - band  # the first template word within the band
+        if hit := hit & (wide << low if low >= 0 else wide >> -low):
             free = ((free + hit) | (free - hit)) & full
             if (found := len(template) - free.bit_count()) > most:
-                most, taken = found, i
+                most, taken = found, i + 1
     return most, taken
 
 
-def align(template: str, words: str) -> tuple[int, int, int]:
-    """Most template words found in order: (matched, start, end in words).
+def align(template: str, words: str, at: int, band: int) -> tuple[int, int, int]:
+    """Most template words found in order near the diagonal: (matched, start, end in words).
 
-    Gaps are free; of equally good alignments one that ends first is taken, then the one that
+    A template word may lie up to ``band`` words from where it would be if the template started at
+    ``at``. Gaps are free; of equally good alignments one that ends first is taken, then the one that
     starts latest.
     """
-    matched, end = _in_order(template, words)
-    return matched, end - _in_order(template[::-1], words[:end][::-1])[1], end
+    matched, end = _in_order(template, words, at, band)
+    back = _in_order(template[::-1], words[:end][::-1], end - len(template) - at, band)
+    return matched, end - back[1], end
 
 
 def _find_all(keys: list[str], words: str) -> list[int] | None:
@@ -158,7 +183,7 @@ def _notices(words: str, hits: set[tuple[int, int]], own: list[str], keys: list[
         near = words[low:at + size + slack]
         if _find_all(keys[item], near) is None:
             continue
-        matched, start, end = align(own[item], near)
+        matched, start, end = align(own[item], near, at - low, slack)
         told = _find_all(keys[item], near[start:end])
         if matched >= least * size and told is not None:
             start, end = low + start, low + end
@@ -201,13 +226,17 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``doc_id, license, template`` (its place in ``templates``), ``coverage`` (share of the
     template's words matched, in order) and the word range ``start`` to ``end``. Documents
     without a notice, null and empty texts have no row. ``templates`` is part of the program, a
-    list of notices, not a table; a notice must keep three consecutive words to be a candidate.
+    list of notices, not a table. To be a candidate, a notice of fewer than ``LONG`` words must keep
+    three consecutive words, a longer one ``WINDOW + 2``.
+
+    "Only" and "or later" are told apart where the text says so in words, not by a plus sign.
 
     Words in braces tell a template's license from others and must all be there, each group
     without a gap. Words that tell one license tell no other: of the templates that claim them only
     the best match has a row. An opening that several licenses share is no notice of any of them.
     """
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex([t for _, t in templates], 3, 1))
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(
+        [t for _, t in templates], 3, 1, lambda words: WINDOW if words >= LONG else 1))
     marked = [re.findall(r"{([^{}]*)}", t) for _, t in templates]
     return with_null_ids(id_and_text(docs).where("text is not null")
             .mapInPandas(_scan(index, [n for n, _ in templates], marked, band, min_coverage), f"doc_id long, {MATCH}"))

@@ -7,6 +7,7 @@ passage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
@@ -53,9 +54,13 @@ def fingerprints(ids: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.n
 
 
 class PassageIndex:
-    """Inverted index from fingerprints to places in a bounded set of reference texts."""
+    """Inverted index from fingerprints to places in a bounded set of reference texts.
 
-    def __init__(self, texts: list[str | None], k: int, window: int):
+    ``own_window`` gives the window of a reference text of so many words, where it is to be wider than
+    that of the searched texts: a narrower window keeps all that a wider one does, so no passage is lost.
+    """
+
+    def __init__(self, texts: list[str | None], k: int, window: int, own_window: Callable[[int], int] | None = None):
         self.k, self.window = k, window
         self.vocabulary: dict[bytes, int] = {}
         add = self.vocabulary.setdefault
@@ -63,7 +68,7 @@ class PassageIndex:
                       for t in texts]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for i, ids in enumerate(self.texts):
-            for at, h in zip(*fingerprints(ids, k, window)):
+            for at, h in zip(*fingerprints(ids, k, own_window(len(ids)) if own_window else window)):
                 self.places.setdefault(int(h), []).append((i, int(at)))
         self.hashes = np.array(sorted(self.places), dtype=np.uint64)
 

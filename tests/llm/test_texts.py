@@ -122,6 +122,41 @@ def test_licenses_are_told_from_their_relatives(spark):
     assert got == [*((i, n) for i, (n, _) in enumerate(want)), (100, "Apache-2.0"), (100, "MIT")]
 
 
+def test_whole_license_files_and_later_versions_are_found(spark):
+    gnu = "under the terms of the GNU General Public License as published by the Free Software Foundation"
+    want = [("Apache-2.0", "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/"),
+            ("MIT", "MIT License\n\nCopyright (c) 2020 Foo Bar"), ("MIT", "The MIT License (MIT)\n\nCopyright 2020 Foo Bar"),
+            ("CC-BY-SA-3.0", "Text is available under the Creative Commons Attribution-ShareAlike License 3.0"),
+            ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later"), ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
+            ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"), ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+            ("GPL-3.0-or-later", f"This program is free software: you can redistribute it and/or modify it {gnu}, either version 3 "
+                                 "of the License, or (at your option) any later version."),
+            ("GPL-2.0-or-later", "Released under the GNU General Public License, version 2 or later."),
+            ("GPL-2.0", "Released under the GNU General Public License, version 2. Or see us later.")]
+    got = license_scan.find_licenses(frame(spark, [(i, t) for i, (_, t) in enumerate(want)])).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, n) for i, (n, _) in enumerate(want)]
+
+
+def test_alignment_equals_a_table_of_all_pairs_within_the_band():
+    rng = random.Random(3)
+    for _ in range(400):
+        a, b = ("".join(rng.choices("abcd", k=rng.randint(1, 12))) for _ in range(2))
+        at, band = rng.randint(-3, 6), rng.randint(0, 5)
+
+        def most(start, end):
+            best = [[0] * (len(a) + 1) for _ in range(end + 1)]
+            for j in range(start, end):
+                for i in range(len(a)):
+                    same = a[i] == b[j] and abs(j - at - i) <= band
+                    best[j + 1][i + 1] = max(best[j][i + 1], best[j + 1][i], best[j][i] + same)
+            return best[end][-1]
+
+        matched, start, end = license_scan.align(a, b, at, band)
+        assert matched == most(0, len(b)) == most(start, end)
+        if matched:
+            assert most(0, end - 1) < matched and most(start + 1, end) < matched
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "erk", "ung", "ött"]}
