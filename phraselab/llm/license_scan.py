@@ -90,8 +90,9 @@ for _short, _kind, _v in _GNU:
               f"{{{_name}}} as published by the Free Software Foundation, ")
     NOTICES += [(_id, _terms + f"either {{version {_v}}} of the License"), (f"{_id}-only", _terms + f"{{version {_v} only}}"),
                 (f"{_id}-or-later", _terms + f"either {{version {_v}}} of the License, or (at your option) {{any later version}}.")]
-    for _more, _said in (("", ""), ("-only", " {only}"), ("-or-later", " {or later}"), ("-or-later", " or {any later version}")):
-        NAMES += [(_id + _more, _form + _said) for _form in (
+    for _more, _said in (("", ""), ("-only", " only"), ("-or-later", " or later"), ("-or-later", " or any later version"),
+                         ("-or-later", " or (at your option) any later version")):
+        NAMES += [(_id + _more, f"{_form[:-1]}{_said}}}") for _form in (
             f"the {{{_name}}}, {{version {_v}}}", f"the {{{_name}}} {{v{_v}}}", f"{{version {_v}}} of the {{{_name}}}",
             f"the {{GNU {_short}}} {{version {_v}}}", f"the {{{_short} version {_v}}}", f"the {{{_short} v{_v}}}",
             f"the {{{_short}v{_v}}}")]

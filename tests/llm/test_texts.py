@@ -132,7 +132,8 @@ def test_whole_license_files_and_later_versions_are_found(spark):
             ("GPL-3.0-or-later", f"This program is free software: you can redistribute it and/or modify it {gnu}, either version 3 "
                                  "of the License, or (at your option) any later version."),
             ("GPL-2.0-or-later", "Released under the GNU General Public License, version 2 or later."),
-            ("GPL-2.0", "Released under the GNU General Public License, version 2. Or see us later.")]
+            ("GPL-2.0", "Released under the GNU General Public License, version 2. Or see us later."),
+            ("GPL-3.0", "Released under the GPL v3. This is only a test.")]
     got = license_scan.find_licenses(frame(spark, [(i, t) for i, (_, t) in enumerate(want)])).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(i, n) for i, (n, _) in enumerate(want)]
 
