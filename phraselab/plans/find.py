@@ -22,6 +22,10 @@ from phraselab.operators.scoring import phrase_features, score_features
 from phraselab.session import materialize as write_table
 
 
+class NoWordsError(ValueError):
+    """There are phrases to score but no words."""
+
+
 @dataclass
 class CountedCorpus:
     """A count table (ngram, n, fg, bg) with its six totals collected as one row."""
@@ -118,7 +122,7 @@ def scores_of(corpus: CountedCorpus, broadcast_rows: int = DEFAULT_BROADCAST_ROW
     """
     t = corpus.totals
     if t["v2"] > 0 and t["c1"] + t["v1"] == 0:
-        raise ValueError("no word counts survived, so the foreground word model is empty")
+        raise NoWordsError("no word counts survived, so the foreground word model is empty")
     return score_features(features_of(corpus, broadcast_rows), t, keep)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from phraselab.functions.text import DEFAULT_STOPWORDS, class_of_key, has_stopword
 from phraselab.operators.cleaning import foreground_year, with_tokens
-from phraselab.plans.find import counted, scores_of, top_k
+from phraselab.plans.find import NoWordsError, counted, scores_of, top_k
 from phraselab.sources import fs
 from phraselab.sources.tables import table_path
 from phraselab.sources.versioned import AdditiveTable, SnapshotTable
@@ -148,7 +148,7 @@ def running_phrase_scores(spark: SparkSession, stream: DataFrame, out_dir: str)
         table.merge(_batch_counts(batch), f"{name}-{batch_id}", derive=_with_class)
         try:
             scores = phrase_scores(table.current())
-        except ValueError:
+        except NoWordsError:
             # phrases but no words yet: no word model, so no scores until words arrive
             scores = spark.createDataFrame([], SCORE_SCHEMA)
         snapshots.replace(scores, f"{name}-{batch_id}")
