@@ -77,7 +77,8 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
     totals = materialize(word_rows(rows, lower=True).groupBy(F.col("key").alias("word"))
                          .agg(F.sum("match_count").alias("total")), "word-totals")
     marked = totals.where(F.length("word") >= 4).select("word", F.explode(_marks()).alias("mark"))
-    pairs = (marked.join(marked.withColumnRenamed("word", "other"), "mark")
+    # a word has up to hundreds of marks, which the size that Spark estimates leaves out: never broadcast them
+    pairs = (marked.join(marked.withColumnRenamed("word", "other").hint("merge"), "mark")
              .where(F.col("word") < F.col("other")).select("word", "other").distinct())
     shorter = F.least(F.length("word"), F.length("other"))
     near = (pairs.withColumn("distance", F.levenshtein("word", "other", 2))

@@ -110,6 +110,12 @@ def test_spelling_variants_equal_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_marks_of_words_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("harbour", 1900, 3), ("harbor", 1900, 1)], ROWS)
+    plan = vocabulary.spelling_variants(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [mark" in plan
+
+
 def test_overlapping_sessions_equal_brute_force(spark):
     rng = random.Random(3)
     start = datetime(2026, 3, 2, 8)
