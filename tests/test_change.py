@@ -139,6 +139,11 @@ def test_overlapping_sessions_equal_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_same_counts_are_grouped_by_numbers_without_sorting_every_pair_of_messages(spark, tiny_dir):
+    plan = change.overlapping_scanner_sessions(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[pair" in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_count_cube_has_exact_subtotals(spark, which, tiny_dir, odd_dir):
     folder = tiny_dir if which == "tiny" else odd_dir
