@@ -45,6 +45,17 @@ def test_keyphrases_equal_plain_scores(docs):
     assert got == want
 
 
+def test_keyphrases_join_only_the_phrase_totals(docs):
+    plan = D.document_keyphrases(docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+Join", plan)) == 1
+
+
+def test_large_texts_are_dealt_over_more_tasks_than_cores(spark):
+    # made-up texts, 80 MB in few rows
+    large = spark.range(0, 20, 1, 2).selectExpr("id AS doc_id", "repeat('ab ', 1400000) AS text")
+    assert D.segment_words(large, "doc_id").rdd.getNumPartitions() >= 5
+
+
 def test_concordance_lists_every_occurrence(spark, docs):
     ranks = {"red fox": 1, "w w": 2, "oak tree": 3}
     want = set()
