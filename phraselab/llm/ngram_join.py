@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from phraselab.llm.components import connected_components, materialize_small
 from phraselab.llm.words import id_and_text, mix, releasing, shingle_set, split_words, with_null_ids
@@ -224,12 +224,13 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
         releasing(_prefixes(width, percent, frequency)),
         "class long, size int, cells array<long>, grams array<long>"), "prefixes")
     placed = prefixes.select("class", F.posexplode("grams").alias("place", "gram"))
-    shared = placed.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # counted where the postings meet, so that they are shuffled once
+    shared = placed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("n > 1")
     heads = materialize(prefixes.drop("grams").dropDuplicates(["class"])
                         .join(classes.where("node is not null"), "class"), "heads")
     cells = heads.select("node", "cells")
     postings = materialize(
-        placed.join(shared, "gram").dropDuplicates(["gram", "class"])
+        shared.dropDuplicates(["gram", "class"])
         .join(heads.drop("cells"), "class").select("gram", "n", "node", "size", "place"), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Replays of old batches, tables of several files, and totals beyond 32 bits."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from phraselab.operators.timeseries import peak_year
 from phraselab.plans import splits
+from phraselab.session import materialize
 from phraselab.sources.versioned import AdditiveTable
 from phraselab.streaming import deltas
 
@@ -33,3 +36,13 @@ def test_smallest_year(spark, scratch):
     assert splits.top_phrases_per_decade(spark, scratch).where(F.col("decade") == 1960).count() == 1
     keyed = spark.createDataFrame([("oak tree", -2 ** 31, 5)], "key string, year int, match_count bigint")
     assert peak_year(keyed.withColumn("n", F.lit(2))).first()["peak_year"] == -2 ** 31
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = files.getAllFiles().size()
+    materialize(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count(), "counts")
+    until = time.time() + 20  # executors remove them in the background
+    while files.getAllFiles().size() > before and time.time() < until:
+        time.sleep(0.2)
+    assert files.getAllFiles().size() <= before
