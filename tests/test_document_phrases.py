@@ -87,3 +87,15 @@ def test_count_files_are_scored_into_the_named_folder(spark, scratch):
         score_count_files(spark, *paths, out)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         score_count_files(spark, [f"{scratch}/missing.txt"], [], f"{scratch}/never")
+
+
+def test_larger_texts_are_counted_in_more_tasks(spark, tiny_dir, monkeypatch):
+    from phraselab.plans import documents as plans
+
+    tasks, used, counted = "spark.sql.shuffle.partitions", [], plans.counted
+    before = spark.conf.get(tasks)
+    monkeypatch.setattr(plans, "text_tasks", lambda documents: 40)
+    monkeypatch.setattr(plans, "counted", lambda *a, **k: used.append(spark.conf.get(tasks)) or counted(*a, **k))
+    assert plans.find_phrases_from_documents(spark, tiny_dir).count()
+    assert plans.score_documents_against_counts(spark, tiny_dir).count()
+    assert used == ["40", "40"] and spark.conf.get(tasks) == before
