@@ -11,7 +11,7 @@ documents that share such a prefix n-gram are compared.
 * A second pass writes each class's prefix n-grams, and a bit per cell of the hash range: whether
   the set has an odd number of n-grams there.
 * The few documents of a rare n-gram are compared with each other. Where an n-gram has a crowd
-  of documents, each is compared with a few leaders first. Documents linked that way need no
+  of documents, each is compared with a few leaders of that n-gram first. Documents linked that way need no
   comparison with each other, so a large group of near copies costs a few comparisons per member.
   What is left, pairs in different components, is then joined in full.
 * Length, position and suffix bounds discard pairs; the rest are verified once, exactly. The
@@ -35,6 +35,7 @@ SLICE = 1 << 14
 LEADER_ROUNDS = 6
 CROWD = 32
 LEADERS = 8
+PICKED = 2
 CELL_BITS = 9
 MAX_BROADCAST = 1 << 20  # ids of 8 bytes
 
@@ -258,10 +259,14 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
         possible = (F.col("component") != F.col("component2")) & _placed_well(percent) & _few_apart(percent)
         if leaders is None:
             return _pairs(held.join(other, "gram").where((F.col("node") < F.col("node2")) & possible))
-        first = F.min(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2", "size2", "place2", "cells2", "component2"))
-        met = held.join(other.groupBy("gram").agg(first.alias("l")).select("gram", "l.*"), "gram").where(possible)
-        chosen = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
-        return _pairs(met.groupBy("node").agg(F.slice(chosen, 1, LEADERS).alias("l"))
+        # Each n-gram has its own leaders: with the same ones everywhere, the members of a large group would
+        # meet few others, and most of their links would be left to the full join.
+        chosen = F.array(*(F.min(F.struct(F.xxhash64("node2", "gram", F.lit(leaders), F.lit(i)), "node2", "size2", "place2",
+                                          "cells2", "component2")) for i in range(LEADERS)))
+        met = held.join(other.groupBy("gram").agg(chosen.alias("l")).select("gram", F.explode("l").alias("l"))
+                        .select("gram", "l.*"), "gram").where(possible)
+        picked = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
+        return _pairs(met.groupBy("node").agg(F.slice(picked, 1, PICKED).alias("l"))
                       .select("node", F.explode("l.node2").alias("node2")))
 
     rows = postings.count()

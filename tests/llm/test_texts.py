@@ -63,6 +63,28 @@ def test_ngram_groups_equal_brute_force(spark, texts, crowd, monkeypatch):
     assert len(got) == len(known)
 
 
+def test_links_of_a_large_group_are_not_all_listed(spark, monkeypatch):
+    # made-up near copies of one text; those with two changed words link only with those with one
+    rng, base = np.random.default_rng(3), [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        words = list(base)
+        for at in rng.choice(200, 1 if i % 10 == 0 else 2, replace=False):
+            words[at] = base[rng.integers(200)]
+        rows.append((i, " ".join(words)))
+    listed, store = [], ngram_join.materialize_small
+
+    def noted(df, name, n):
+        stored = store(df, name, n)
+        listed.append(stored.count() if name == "pairs" else 0)
+        return stored
+
+    monkeypatch.setattr(ngram_join, "materialize_small", noted)
+    got = ngram_join.ngram_jaccard_components(frame(spark, rows), 3, 90).collect()
+    assert len(got) == 600 and {r.component_id for r in got} == {0}
+    assert sum(listed) < 10 * len(rows)
+
+
 def test_odd_cells_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size in (1, 40, 3000):
