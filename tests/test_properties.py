@@ -127,3 +127,13 @@ def test_unknown_stop_list_raises(spark, tiny_dir):
     from phraselab.plans import analysis
     with pytest.raises(ValueError, match="unknown stop-word list"):
         analysis.find_phrases_custom_stoplist(spark, tiny_dir, "no-such-list")
+
+
+@pytest.mark.parametrize("hot", [[], ["k1"]])
+def test_larger_lookups_take_more_tasks(spark, monkeypatch, hot):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    left = spark.range(400).selectExpr("id", "concat('k', id % 50) AS k")
+    right = spark.createDataFrame([("k1", 5), ("k2", 6)], "rk string, v long")
+    found = joins.lookup_join(left, "k", right, "rk", right_rows=2, left_rows=400, broadcast_rows=0, hot=hot)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted((r.id % 50, r.v) for r in found.collect() if r.v) == [(1, 5)] * 8 + [(2, 6)] * 8
