@@ -68,20 +68,19 @@ def phrase_features(counts: DataFrame, v1: int, v2: int,
     """
     phrases = (bigram_counts(counts)
                .select(F.col("ngram").alias("phrase"), F.col("fg").alias("xy_fg"),
-                       F.col("bg").alias("xy_bg"),
-                       first_word("ngram").alias("_x"), second_word("ngram").alias("_y")))
+                       F.col("bg").alias("xy_bg")))
     uni = unigram_counts(counts)
     hot = None
     if v1 > broadcast_rows:
-        both = phrases.select(F.explode(F.array("_x", "_y")).alias("_word"))
+        both = phrases.select(F.explode(F.array(first_word("phrase"), second_word("phrase"))).alias("_word"))
         hot = hot_keys(both, "_word", 2 * v2)
     zero = F.lit(0).cast("bigint")
     with_x = lookup_join(
-        phrases, "_x",
+        phrases, first_word("phrase"),
         uni.select(F.col("ngram").alias("_xw"), F.col("fg").alias("x_fg"), F.col("bg").alias("x_bg")),
         "_xw", right_rows=v1, left_rows=v2, broadcast_rows=broadcast_rows, hot=hot)
     with_y = lookup_join(
-        with_x, "_y",
+        with_x, second_word("phrase"),
         uni.select(F.col("ngram").alias("_yw"), F.col("fg").alias("y_fg"), F.col("bg").alias("y_bg")),
         "_yw", right_rows=v1, left_rows=v2, broadcast_rows=broadcast_rows, hot=hot)
     return with_y.select("phrase", "xy_fg", "xy_bg",

@@ -137,3 +137,13 @@ def test_larger_lookups_take_more_tasks(spark, monkeypatch, hot):
     found = joins.lookup_join(left, "k", right, "rk", right_rows=2, left_rows=400, broadcast_rows=0, hot=hot)
     assert found.rdd.getNumPartitions() == 40
     assert sorted((r.id % 50, r.v) for r in found.collect() if r.v) == [(1, 5)] * 8 + [(2, 6)] * 8
+
+
+def test_word_lookups_carry_only_phrases_and_counts(spark, monkeypatch):
+    from phraselab.operators import scoring
+
+    counts = spark.createDataFrame([("red", 1, 2, 3), ("red fox", 2, 1, 4)], "ngram string, n int, fg long, bg long")
+    carried, join = [], scoring.lookup_join
+    monkeypatch.setattr(scoring, "lookup_join", lambda left, *a, **k: carried.append(left.columns) or join(left, *a, **k))
+    assert [tuple(r) for r in scoring.phrase_features(counts, 1, 1, broadcast_rows=0).collect()] == [("red fox", 1, 4, 2, 3, 0, 0)]
+    assert carried[0] == ["phrase", "xy_fg", "xy_bg"]
