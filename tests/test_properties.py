@@ -140,8 +140,6 @@ def test_larger_lookups_take_more_tasks(spark, monkeypatch, hot):
 
 
 def test_word_lookups_carry_only_phrases_and_counts(spark, monkeypatch):
-    from phraselab.operators import scoring
-
     counts = spark.createDataFrame([("red", 1, 2, 3), ("red fox", 2, 1, 4)], "ngram string, n int, fg long, bg long")
     carried, join = [], scoring.lookup_join
     monkeypatch.setattr(scoring, "lookup_join", lambda left, *a, **k: carried.append(left.columns) or join(left, *a, **k))
