@@ -13,7 +13,10 @@ documents that share such a prefix n-gram are compared.
 * The few documents of a rare n-gram are compared with each other. Where an n-gram has a crowd
   of documents, each is compared with a few leaders of that n-gram first. Documents linked that way need no
   comparison with each other, so a large group of near copies costs a few comparisons per member.
-  What is left, pairs in different components, is then joined in full.
+* Members of a crowd that are still apart get new prefixes, by how many of them hold each n-gram. A
+  document too far from the centre of its group then has only its own changes in its prefix, and meets
+  only documents with the same changes instead of the whole group. The most central documents lead,
+  then pairs in different components are joined in full.
 * Length, position and suffix bounds discard pairs; the rest are verified once, exactly. The
   suffix bound is the number of cells whose bits differ: each holds an n-gram that only one set has.
 """
@@ -125,6 +128,14 @@ def _sets(width: int):
     return run
 
 
+def _listed(width: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(split_words(t), width)[0].view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"node": batch["doc_id"], "size": [len(s) for s in sets], "grams": sets})
+    return run
+
+
 def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """True when ``100 * |x and y| >= percent * |x or y|``, for two sorted distinct sets."""
     need = -(-percent * (len(x) + len(y)) // (100 + percent))
@@ -155,6 +166,11 @@ def _placed_well(percent: int) -> Column:
     return (F.least("size", "size2") >= _need(percent)) & (left + longest >= _need(percent))
 
 
+def _may_be_first(percent: int) -> Column:
+    """Whether the n-gram can be the first that two similar sets share: both have enough left from there on."""
+    return F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2")) >= _need(percent)
+
+
 def _few_apart(percent: int) -> Column:
     """Suffix bound of two sets."""
     apart = sum(F.bit_count(F.col("cells")[i].bitwiseXOR(F.col("cells2")[i])) for i in range((1 << CELL_BITS) // 64))
@@ -167,13 +183,28 @@ def _pairs(met: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _by_own_count(grams: DataFrame, percent: int) -> DataFrame:
+    """Prefix postings of sets in the order of how many of them hold each n-gram; ``far`` is lowest for central sets."""
+    node = Window.partitionBy("node")
+    return (grams.select("node", "size", F.explode("grams").alias("gram"))
+            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+            .withColumn("place", F.row_number().over(node.orderBy("n", "gram")) - 1)
+            .withColumn("far", -F.avg("n").over(node))
+            .where((F.col("n") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100)))
+            .select("gram", "node", "size", "place", "far"))
+
+
 def _with_component(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """Postings of n-grams whose documents lie in several components, with the component."""
+    """Postings of n-grams whose documents lie in several components, with the component.
+
+    ``main`` is the component that most documents of the n-gram are in.
+    """
     found = connected_components(links)
     held = (postings.join(found, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    split = (held.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("gram"))
+    split = (held.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
+             .groupBy("gram").agg(F.max(F.struct("k", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+             .where("parts > 1").select("gram", "main"))
     return held.join(split, "gram")
 
 
@@ -252,37 +283,53 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
                .select("node", "node2", "size", "size2").distinct())
         return _pairs(met.join(cells, "node").join(cells.toDF("node2", "cells2"), "node2").where(_few_apart(percent)))
 
-    def crowded(held: DataFrame, leaders: int | None) -> DataFrame:
-        """Pairs of postings in different components, or each document with leaders of its n-grams."""
+    def led(held: DataFrame, turn: int) -> DataFrame:
+        """Each document with leaders of its n-grams that are in other components."""
         held = held.join(cells, "node")
-        other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "cells", "component")))
-        possible = (F.col("component") != F.col("component2")) & _placed_well(percent) & _few_apart(percent)
-        if leaders is None:
-            return _pairs(held.join(other, "gram").where((F.col("node") < F.col("node2")) & possible))
         # Each n-gram has its own leaders: with the same ones everywhere, the members of a large group would
         # meet few others, and most of their links would be left to the full join.
-        chosen = F.array(*(F.min(F.struct(F.xxhash64("node2", "gram", F.lit(leaders), F.lit(i)), "node2", "size2", "place2",
-                                          "cells2", "component2")) for i in range(LEADERS)))
-        met = held.join(other.groupBy("gram").agg(chosen.alias("l")).select("gram", F.explode("l").alias("l"))
-                        .select("gram", "l.*"), "gram").where(possible)
-        picked = F.array_sort(F.collect_set(F.struct(F.xxhash64("node2", F.lit(leaders)), "node2")))
+        leader = ("node", "size", "place", "cells", "component")
+        chosen = F.array(*(F.min(F.struct((F.col("far") if i == 0 else F.lit(0.0)).alias("first"),
+                                          F.xxhash64("node", "gram", F.lit(turn), F.lit(i)).alias("then"), "far",
+                                          *leader)) for i in range(LEADERS)))
+        other = (held.groupBy("gram").agg(chosen.alias("l")).select("gram", F.explode("l").alias("l"))
+                 .select("gram", F.col("l.far").alias("far2"), *(F.col(f"l.{c}").alias(f"{c}2") for c in leader)))
+        met = held.join(other, "gram").where(
+            (F.col("component") != F.col("component2")) & _placed_well(percent) & _few_apart(percent))
+        picked = F.array_sort(F.collect_set(F.struct("far2", F.xxhash64("node2", F.lit(turn)), "node2")))
         return _pairs(met.groupBy("node").agg(F.slice(picked, 1, PICKED).alias("l"))
                       .select("node", F.explode("l.node2").alias("node2")))
 
+    def apart(held: DataFrame) -> DataFrame:
+        """All pairs of postings in different components. Those in an n-gram's main one are not held against each other."""
+        held = held.join(cells, "node")
+        other = held.select("gram", *(F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "cells", "component")))
+        return _pairs(held.where("component <> main").join(other, "gram").where(
+            (F.col("component") != F.col("component2")) & ((F.col("component2") == F.col("main")) | (F.col("node") < F.col("node2")))
+            & _may_be_first(percent) & _few_apart(percent)))
+
     rows = postings.count()
     crowds = postings.where(F.col("n") > CROWD)
     tried = materialize_small(few(postings.where(F.col("n") <= CROWD))
-                              .unionByName(crowded(crowds.withColumn("component", F.col("node")), 0)).distinct(),
-                              "pairs", rows)
+                              .unionByName(led(crowds.withColumns({"component": F.col("node"), "far": F.lit(0.0)}), 0))
+                              .distinct(), "pairs", rows)
     links, before = verified(tried), None
-    for turn in range(1, LEADER_ROUNDS + 1):
+    left = materialize_small(_with_component(crowds, links).select("node").distinct(), "apart", rows)
+    n_left = left.count()
+    if n_left:
+        wanted = left.withColumnRenamed("node", "doc_id")
+        grams = (texts.join(F.broadcast(wanted) if n_left <= MAX_BROADCAST else wanted, "doc_id", "left_semi")
+                 .dropDuplicates(["doc_id"]).mapInPandas(releasing(_listed(width)), "node long, size int, grams array<long>"))
+        crowds = materialize(_by_own_count(grams, percent), "crowds")
+        rows = crowds.count()
+    for turn in range(1, LEADER_ROUNDS + 1 if n_left else 1):
         held = materialize_small(_with_component(crowds, links), "open", rows)
         pairs, rows = _open_pairs(held)
         if not pairs:
             break
         last = turn == LEADER_ROUNDS or pairs <= 4 * rows or (before is not None and pairs > before // 2)
         before = pairs
-        found = materialize_small(crowded(held, None if last else turn)
+        found = materialize_small((apart(held) if last else led(held, turn))
                                   .join(tried, ["a", "b"], "left_anti"), "pairs", pairs if last else rows)
         tried = tried.unionByName(found)
         links = links.unionByName(verified(found))

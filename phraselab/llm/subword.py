@@ -96,7 +96,7 @@ class WordCutter:
         return codes, starts, hashes, np.diff(np.searchsorted(starts, heads), append=len(starts))
 
 
-def _groups(texts: list[str], limit: int = 1 << 18) -> Iterator[list[str]]:
+def _groups(texts: list[str], limit: int = 1 << 16) -> Iterator[list[str]]:
     held, size = [], 0
     for t in texts:
         held.append(t)

@@ -67,13 +67,23 @@ def small_batches(spark: SparkSession, size: str = "4m") -> None:
 def releasing(run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
     """Makes a task give memory that it no longer needs back to the system.
 
-    Spark keeps Python workers for later tasks. What an idle one holds is missing in the next stage.
+    Spark keeps Python workers for later tasks. What an idle one holds is missing in the next stage, and
+    what a busy one keeps of each batch adds up with the next.
     """
-    def wrapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from run(batches)
+    def release() -> None:
         pa.default_memory_pool().release_unused()
         if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
             trim(0)
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch
+            del batch
+            release()
+
+    def wrapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(each(batches))
+        release()
     return wrapped
 
 

@@ -85,6 +85,28 @@ def test_links_of_a_large_group_are_not_all_listed(spark, monkeypatch):
     assert sum(listed) < 10 * len(rows)
 
 
+def test_documents_far_from_their_group_do_not_meet_all_of_it(spark, monkeypatch):
+    # made-up copies of one text: a third have few changed words and link, the others have too many to link with any
+    rng, base = np.random.default_rng(4), [f"w{i}" for i in range(2000)]
+    rows = []
+    for i in range(180):
+        words = list(base)
+        for at in rng.choice(2000, 4 if i % 3 == 0 else 60, replace=False):
+            words[at] = base[rng.integers(2000)]
+        rows.append((i, " ".join(words)))
+    listed, store = [], ngram_join.materialize_small
+
+    def noted(df, name, n):
+        stored = store(df, name, n)
+        listed.append(stored.count() if name == "pairs" else 0)
+        return stored
+
+    monkeypatch.setattr(ngram_join, "materialize_small", noted)
+    got = ngram_join.ngram_jaccard_components(frame(spark, rows), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i % 3 == 0 else i for i in range(180)}
+    assert sum(listed) < 10 * len(rows)
+
+
 def test_odd_cells_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size in (1, 40, 3000):
